@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstats.operators import cleaning, summaries
+from fleetstats.operators import audits, cleaning, ledger, summaries
+from fleetstats.plans import validate
+from fleetstats.session import new_work_dir
+from fleetstats.sources import archives
 from fleetstats.sources.tables import read_table
 
 
@@ -83,3 +86,75 @@ def run_failure_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_fill_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.fill_empty(drive_days(spark, tables_dir))
+
+
+def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "archive_members")
+
+
+def landed_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_archives")
+
+
+def ingest_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ingest_ledger")
+
+
+def every_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed quarterly archives of every year and quarter."""
+    return archives.scan_archives(landed_archives(spark, tables_dir))
+
+
+def run_scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives of 2019-2023, all four quarters, from the landing listing."""
+    return archives.scan_archives(landed_archives(spark, tables_dir),
+                                  years=range(2019, 2024), quarters=range(1, 5))
+
+
+def run_new_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.new_archives(every_archive(spark, tables_dir),
+                               ingest_ledger(spark, tables_dir))
+
+
+def run_filter_data_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.filter_data_members(archive_members(spark, tables_dir)).select(
+        "path", "member")
+
+
+def run_ledger_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.ledger_latest_status(ingest_ledger(spark, tables_dir))
+
+
+def run_member_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.member_row_audit(archive_members(spark, tables_dir),
+                                   drive_days(spark, tables_dir))
+
+
+def run_header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.header_drift_report(archive_members(spark, tables_dir))
+
+
+def run_null_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.null_token_audit(drive_days(spark, tables_dir))
+
+
+def run_late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_rows_report(drive_days(spark, tables_dir))
+
+
+def run_duplicate_drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_drive_days(drive_days(spark, tables_dir))
+
+
+def run_archive_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.archive_day_coverage(every_archive(spark, tables_dir),
+                                       archive_members(spark, tables_dir),
+                                       drive_days(spark, tables_dir))
+
+
+def run_quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw facts into a fresh folder; return the quarantined rows."""
+    facts = drive_days(spark, tables_dir)
+    dest = new_work_dir(spark, "validated")
+    validate.quarantine_bad_rows(facts, dest)
+    return validate.read_quarantine(spark, dest, facts.columns)
