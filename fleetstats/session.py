@@ -46,6 +46,47 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/fleetstats/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain local path; other paths are returned as given."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    return uri
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     work_root(spark)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by executors, once per application.
+
+    Operators that run Python inside tasks (archive decoding, header
+    reading) need the package on every executor. It is zipped on the driver
+    and added with ``SparkContext.addPyFile``, which distributes it to every
+    executor, including ones that join later. ``package_dir`` defaults to
+    this library.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    pkg = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (sc.applicationId, pkg)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(pkg)
+    target = os.path.join(tempfile.mkdtemp(prefix="fleetstats-py-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            if "__pycache__" in folder:
+                continue
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

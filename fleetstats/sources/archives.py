@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstats.session import ensure_checkpoint_dir
+from fleetstats.session import ensure_checkpoint_dir, ship_package
 
 # Landed archive names: data_Q<quarter>_<year>.zip, exactly.
 ARCHIVE_NAME = r"^data_Q([1-4])_([0-9]{4})\.zip$"
@@ -154,6 +154,7 @@ def list_archive_members(archives: DataFrame, root: str | None = None) -> DataFr
     (or at ``path`` when ``root`` is None). An unreadable or truncated
     archive fails the job with its path in the message.
     """
+    ship_package(archives.sparkSession)
     located = archives.select("path", _location(archives, root).alias("location"))
     located = located.repartition(max(1, archives.sparkSession.sparkContext.defaultParallelism),
                                   "path")
@@ -248,6 +249,7 @@ def expand_archives(archives: DataFrame, root: str | None = None,
     """
     spark = archives.sparkSession
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     if listing is None:
         listing = list_archive_members(archives, root)
     order_cols = [c for c in ("year", "quarter") if c in archives.columns]
