@@ -8,7 +8,7 @@ adaptive execution may broadcast a side once it has measured it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstats.functions import (
@@ -93,10 +93,12 @@ def late_rows_report(facts: DataFrame) -> DataFrame:
 def duplicate_drive_days(facts: DataFrame) -> DataFrame:
     """Drive-days reported more than once: copies versus conflicting readings.
 
-    Rows are shuffled once by (day, serial); a window count keeps only the
-    repeated drive-days, and the per-group distinct counts then reuse that
-    partitioning without another exchange. No (day, serial) group is large:
-    a drive reports once a day.
+    Repeated (day, serial) keys are found first from a narrow projection of
+    the two key columns, so the shuffle over all rows carries only keys.
+    Only the rows of repeated keys are then gathered with their full
+    readings; adaptive execution broadcasts the repeated keys when their
+    measured size allows and falls back to a sort-merge join otherwise.
+    Readings compare exactly, nulls equal to each other.
     """
     day = day_of("date")
     rows = (facts.where(is_drive("serial_number") & day.isNotNull())
@@ -104,9 +106,10 @@ def duplicate_drive_days(facts: DataFrame) -> DataFrame:
                     drive_serial("serial_number").alias("serial_number"),
                     F.struct("path", "member").alias("source"),
                     F.struct(*DATA_COLUMNS).alias("reading")))
-    w = Window.partitionBy("date", "serial_number")
-    repeated = rows.withColumn("n", F.count("*").over(w)).where(F.col("n") >= 2)
-    return (repeated.groupBy("date", "serial_number")
+    repeated = (rows.groupBy("date", "serial_number").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= 2).select("date", "serial_number"))
+    return (rows.join(repeated, ["date", "serial_number"], "left_semi")
+            .groupBy("date", "serial_number")
             .agg(F.count("*").alias("rows"),
                  F.count_distinct("source").alias("members"),
                  F.count_distinct("reading").alias("variants")))

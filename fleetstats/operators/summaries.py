@@ -186,14 +186,18 @@ def distinct_drives_yearly_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame
 def drive_lifespans(df: DataFrame) -> DataFrame:
     """Per serial: first and last day, days observed, rows and failure.
 
-    Rows are first reduced to (serial, day) pairs with a partial aggregation,
-    then folded per serial; distinct days are counted without a distinct
-    aggregate.
+    A drive reports about once a day, so (serial, day) pairs barely shrink
+    under a partial aggregation: the narrow rows are shuffled once by serial
+    instead, and both folds (per serial and day, then per serial) run on
+    that partitioning without another exchange. Distinct days are counted
+    without a distinct aggregate. A serial holds at most a row or two per
+    day of its life, so no partition is dominated by one key.
     """
     per_day = (df.where(is_drive("serial_number"))
                .select(drive_serial("serial_number").alias("serial_number"),
                        day_column(df).alias("day"),
                        failure_flag("failure").alias("failed"))
+               .repartition("serial_number")
                .groupBy("serial_number", "day")
                .agg(F.count("*").alias("rows"), F.max("failed").alias("failed")))
     return (per_day.groupBy("serial_number")
