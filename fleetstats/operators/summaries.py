@@ -167,12 +167,13 @@ def distinct_drives_yearly(df: DataFrame) -> DataFrame:
         .alias("failed_drives"))
 
 
-def distinct_drives_yearly_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_drives_yearly_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of distinct drives and failed drives per year.
 
     One aggregation with fixed-size sketches per group: the shuffle carries a
     sketch per task and year whatever the number of drives. ``rsd`` is the
-    relative standard deviation of each estimate; an empty set estimates 0.
+    relative standard deviation of each estimate (the default keeps a 10%
+    error beyond five deviations); an empty set estimates 0.
     """
     serial = F.when(is_drive("serial_number"), drive_serial("serial_number"))
     failed_serial = F.when(failure_flag("failure") == 1, serial)
@@ -186,18 +187,17 @@ def distinct_drives_yearly_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame
 def drive_lifespans(df: DataFrame) -> DataFrame:
     """Per serial: first and last day, days observed, rows and failure.
 
-    A drive reports about once a day, so (serial, day) pairs barely shrink
-    under a partial aggregation: the narrow rows are shuffled once by serial
-    instead, and both folds (per serial and day, then per serial) run on
-    that partitioning without another exchange. Distinct days are counted
-    without a distinct aggregate. A serial holds at most a row or two per
-    day of its life, so no partition is dominated by one key.
+    Two aggregations, each with its partial step before its shuffle: rows
+    fold into (serial, day) pairs, then pairs into serials. A serial that
+    holds a large share of all rows (a placeholder serial, or a flood of
+    copied rows) is collapsed to one row per task and day before the first
+    shuffle and to one row per task before the second, so no task receives
+    its raw rows. Distinct days are counted without a distinct aggregate.
     """
     per_day = (df.where(is_drive("serial_number"))
                .select(drive_serial("serial_number").alias("serial_number"),
                        day_column(df).alias("day"),
                        failure_flag("failure").alias("failed"))
-               .repartition("serial_number")
                .groupBy("serial_number", "day")
                .agg(F.count("*").alias("rows"), F.max("failed").alias("failed")))
     return (per_day.groupBy("serial_number")

@@ -207,7 +207,7 @@ def _decode_members(columns):
                         with archive.open(member) as entry:
                             reader = pacsv.open_csv(
                                 entry,
-                                read_options=pacsv.ReadOptions(block_size=1 << 22),
+                                read_options=pacsv.ReadOptions(block_size=1 << 22, use_threads=False),
                                 parse_options=pacsv.ParseOptions(newlines_in_values=True),
                                 convert_options=pacsv.ConvertOptions(
                                     column_types={n: pa.string() for n in names},
@@ -269,7 +269,12 @@ def expand_archives(archives: DataFrame, root: str | None = None,
     out_schema = T.StructType(
         [T.StructField("path", T.StringType(), True), T.StructField("member", T.StringType(), True)]
         + [T.StructField(c, T.StringType(), True) for c in columns])
+    # Contiguous (path, member) ranges: each task reads consecutive members of
+    # few archives (one open archive at a time, few output files per
+    # archive), and an archive much larger than the others still spreads
+    # over many tasks. A single member is one compressed stream, the unit
+    # of parallelism; it is decoded in bounded batches.
     spread = (members.select("path", "location", "member", "header")
-              .repartition(slots, "path", "member")
+              .repartitionByRange(slots, "path", "member")
               .sortWithinPartitions("path", "member"))
     return spread.mapInArrow(_decode_members(columns), out_schema)
