@@ -206,3 +206,17 @@ def drive_lifespans(df: DataFrame) -> DataFrame:
                  F.count("day").alias("observed_days"),
                  F.sum("rows").cast("bigint").alias("rows"),
                  (F.max("failed") == 1).alias("failed")))
+
+
+def annualized_failure_rate(df: DataFrame) -> DataFrame:
+    """Failures per drive-year, in percent, per calendar year and brand.
+
+    ``afr_percent`` = failed rows / (drive-days / 365) x 100, the usual
+    reliability figure of a drive fleet; null when a group has no drive-days.
+    Built on the same single aggregation as ``yearly_brand_summary``.
+    """
+    counts = yearly_brand_summary(df)
+    rate = F.when(F.col("drive_count") > 0,
+                  F.col("drive_failures") * F.lit(36500.0) / F.col("drive_count"))
+    return counts.select("year", "brand", F.col("drive_count").alias("drive_days"),
+                         "drive_failures", rate.alias("afr_percent"))

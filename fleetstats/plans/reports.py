@@ -158,3 +158,7 @@ def run_quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     dest = new_work_dir(spark, "validated")
     validate.quarantine_bad_rows(facts, dest)
     return validate.read_quarantine(spark, dest, facts.columns)
+
+
+def run_annualized_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.annualized_failure_rate(drive_days(spark, tables_dir))
