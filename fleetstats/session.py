@@ -18,6 +18,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the recommended settings that the session does not set already."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables a job writes for itself.
 
