@@ -99,7 +99,7 @@ def _location(archives: DataFrame, root: str | None):
     return F.concat(F.lit(root.rstrip("/") + "/"), F.col("path"))
 
 
-def _open_binary(location: str):
+def open_binary(location: str):
     """Open a file for random access, locally or through an Arrow file system."""
     if "://" not in location and not location.startswith("file:"):
         return open(location, "rb")
@@ -123,7 +123,7 @@ def _list_entries(batches):
                                "modified", "header")}
         for path, location in zip(cols["path"], cols["location"]):
             try:
-                with _open_binary(location) as fh, zipfile.ZipFile(fh) as zf:
+                with open_binary(location) as fh, zipfile.ZipFile(fh) as zf:
                     for info in zf.infolist():
                         name = info.filename
                         header = None
@@ -198,7 +198,7 @@ def _decode_members(columns):
                             if archive is not None:
                                 archive.close()
                                 handle.close()
-                            handle = _open_binary(location)
+                            handle = open_binary(location)
                             archive = zipfile.ZipFile(handle)
                             current = path
                         if not header:

@@ -180,3 +180,15 @@ def test_member_bytes_round_trip():
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("x.csv", _csv(HEADER_A, ["2019-01-01,S1,ST400,0,7"]))
     assert zipfile.ZipFile(buf).read("x.csv").startswith(HEADER_A.encode())
+
+
+def test_ingest_in_several_jobs(spark, scratch_dir):
+    root = make_landing(scratch_dir)
+    facts, ledger = f"{scratch_dir}/facts", f"{scratch_dir}/ledger"
+    run = ingest.ingest_new_archives(spark, landed(spark, root), facts, ledger, root,
+                                     archives_per_job=1)
+    assert run.count() == 3
+    assert ingest.read_facts(spark, facts).count() == 7
+    log = spark.read.parquet(ledger)
+    assert log.where(F.col("status") == "done").count() == 3
+    assert log.select("entry_id").distinct().count() == log.count() == 6
