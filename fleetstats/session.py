@@ -68,15 +68,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 _SHIPPED: set[tuple[str, str]] = set()
 
 
+def _write_bytes(uri: str, data: bytes) -> None:
+    """Write a small file to local or shared storage."""
+    import os
+
+    if "://" not in uri or uri.startswith("file:"):
+        path = local_path(uri)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+        return
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(uri)
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        out.write(data)
+
+
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make a Python package importable by executors, once per application.
 
     Operators that run Python inside tasks (archive decoding, header
     reading) need the package on every executor. It is zipped on the driver
-    and added with ``SparkContext.addPyFile``, which distributes it to every
-    executor, including ones that join later. ``package_dir`` defaults to
-    this library.
+    into the shared work root and added with ``SparkContext.addPyFile``,
+    which distributes it to every executor, including ones that join later.
+    ``package_dir`` defaults to this library.
     """
+    import io
     import os
     import zipfile
 
@@ -86,8 +105,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     if key in _SHIPPED:
         return
     name = os.path.basename(pkg)
-    target = os.path.join(tempfile.mkdtemp(prefix="fleetstats-py-"), f"{name}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
             if "__pycache__" in folder:
                 continue
@@ -95,5 +114,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.join(name, os.path.relpath(full, pkg)))
+    target = f"{new_work_dir(spark, 'python')}/{name}.zip"
+    _write_bytes(target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)
