@@ -164,3 +164,17 @@ def test_conform_schema_orders_and_casts(spark):
     out = publish.conform_schema(daily, SERVED_DAILY_SCHEMA)
     assert out.columns == ["date", "drive_count", "drive_failures"]
     assert "2019-12-31" in {r["date"] for r in out.collect()}
+
+
+def test_pipeline_reads_facts_once(spark, scratch_dir):
+    base = edge_facts(spark).withColumn("path", F.lit("p")).withColumn("member", F.lit("m"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+
+    facts = base.mapInPandas(counted, base.schema)
+    pipeline.run_fleet_summaries(spark, facts, scratch_dir).collect()
+    assert seen.value == base.count()
