@@ -60,6 +60,16 @@ def local_path(uri: str) -> str:
     return uri
 
 
+def is_missing_path(exc: Exception) -> bool:
+    """True when a read failed only because the path does not exist yet."""
+    from pyspark.errors import AnalysisException
+
+    if not isinstance(exc, AnalysisException):
+        return False
+    condition = getattr(exc, "getCondition", None) or exc.getErrorClass
+    return condition() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     work_root(spark)
