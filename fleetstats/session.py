@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings a fleet job wants on any session: adaptive execution coalesces the
 # small shuffles of summaries, splits skewed partitions and turns a join side
-# into a broadcast only after measuring it at run time.
+# into a broadcast only after measuring it at run time; concurrent output
+# writers let a task write its few partitions (an archive, an outcome)
+# without first sorting all its rows by partition.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -21,7 +24,11 @@ RECOMMENDED_CONF = {
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the recommended settings that the session does not set already."""
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
+        if not spark.conf.isModifiable(key):
+            continue
+        current = spark.conf.get(key, None)
+        if current is None or (key == "spark.sql.maxConcurrentOutputFileWriters"
+                               and current == "0"):
             spark.conf.set(key, value)
 
 
