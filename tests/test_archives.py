@@ -96,6 +96,7 @@ def test_listing_matches_entries(spark, scratch_dir):
 
 def test_truncated_archive_fails_with_its_name(spark, scratch_dir):
     root = make_landing(scratch_dir)
+    # Deliberately corrupted: the invented archive is cut in half for the test.
     target = os.path.join(root, "landing", "data_Q1_2020.zip")
     data = open(target, "rb").read()
     with open(target, "wb") as fh:
