@@ -193,3 +193,12 @@ def test_ingest_in_several_jobs(spark, scratch_dir):
     log = spark.read.parquet(ledger)
     assert log.where(F.col("status") == "done").count() == 3
     assert log.select("entry_id").distinct().count() == log.count() == 6
+
+
+def test_new_header_columns_are_kept(spark, scratch_dir):
+    root = make_landing(scratch_dir)
+    facts = f"{scratch_dir}/facts"
+    ingest.ingest_quarterly_archives(spark, landed(spark, root), facts, root, [2019], [1, 2])
+    wide = ingest.read_facts(spark, facts, every_column=True)
+    assert wide.columns[-2:] == ["metric_a", "metric_b"]
+    assert wide.where(F.col("metric_a").isNotNull()).count() == 2
