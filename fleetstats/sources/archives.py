@@ -132,7 +132,7 @@ def _list_entries(batches):
                             if name.endswith(".csv") and "__MACOSX" not in folder:
                                 with zf.open(info) as entry:
                                     line = entry.readline()
-                                header = line.decode("utf-8", "replace").rstrip("\r\n") or None
+                                header = line.decode("utf-8-sig", "replace").rstrip("\r\n") or None
                         out["path"].append(path)
                         out["member"].append(name)
                         out["size_bytes"].append(info.file_size)
