@@ -220,3 +220,22 @@ def annualized_failure_rate(df: DataFrame) -> DataFrame:
                   F.col("drive_failures") * F.lit(36500.0) / F.col("drive_count"))
     return counts.select("year", "brand", F.col("drive_count").alias("drive_days"),
                          "drive_failures", rate.alias("afr_percent"))
+
+
+def model_annualized_failure_rate(df: DataFrame) -> DataFrame:
+    """Failures per drive-year, in percent, per exact model text and calendar year.
+
+    A missing model (null or token) is one null-model group. ``drive_days``
+    lets a reader set aside models with too little exposure for a stable
+    rate; nothing is filtered here.
+    """
+    model = null_if_token("model")
+    counts = (df.select(F.year(day_column(df)).alias("year"), model.alias("model"),
+                        is_drive("serial_number").alias("is_drive"),
+                        failure_flag("failure").alias("failed"))
+              .groupBy("year", "model").agg(*_measures()))
+    rate = F.when(F.col("drive_count") > 0,
+                  F.col("drive_failures") * F.lit(36500.0) / F.col("drive_count"))
+    return counts.select("year", "model", brand_of("model").alias("brand"),
+                         F.col("drive_count").alias("drive_days"), "drive_failures",
+                         rate.alias("afr_percent"))

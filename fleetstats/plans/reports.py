@@ -193,3 +193,8 @@ def run_quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_annualized_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per drive-year in percent, per calendar year and brand."""
     return summaries.annualized_failure_rate(drive_days(spark, tables_dir))
+
+
+def run_model_annualized_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per drive-year in percent, per exact model text and calendar year."""
+    return summaries.model_annualized_failure_rate(drive_days(spark, tables_dir))
