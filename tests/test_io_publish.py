@@ -178,3 +178,13 @@ def test_pipeline_reads_facts_once(spark, scratch_dir):
     facts = base.mapInPandas(counted, base.schema)
     pipeline.run_fleet_summaries(spark, facts, scratch_dir).collect()
     assert seen.value == base.count()
+
+
+def test_publish_from_the_table_it_replaces(spark, scratch_dir):
+    table = f"{scratch_dir}/yearly"
+    start = spark.createDataFrame([(2019, 1, 0), (2020, 2, 1)], YEARLY_SCHEMA)
+    publish.publish_table(start, table, YEARLY_SCHEMA, ["year"])
+    doubled = spark.read.parquet(table).withColumn("drive_count", F.col("drive_count") * 2)
+    publish.publish_table(doubled, table, YEARLY_SCHEMA, ["year"])
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == [
+        (2019, 2, 0), (2020, 4, 1)]
