@@ -60,17 +60,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-def as_raw_facts(df: DataFrame) -> DataFrame:
-    """Project a DataFrame onto the raw facts columns, in their order.
-
-    Columns a source lacks come back as null text, so facts read from any
-    header period share one layout.
-    """
-    from pyspark.sql import functions as F
-
-    present = set(df.columns)
-    return df.select([
-        (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
-        for c in FACT_COLUMNS
-    ])

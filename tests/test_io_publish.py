@@ -188,3 +188,25 @@ def test_publish_from_the_table_it_replaces(spark, scratch_dir):
     publish.publish_table(doubled, table, YEARLY_SCHEMA, ["year"])
     assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == [
         (2019, 2, 0), (2020, 4, 1)]
+
+
+def test_validation_splits_every_row_once(spark, scratch_dir):
+    from fleetstats.plans import validate
+
+    facts = edge_facts(spark)
+    validate.quarantine_bad_rows(facts, f"{scratch_dir}/v")
+    clean = validate.read_clean(spark, f"{scratch_dir}/v", facts.columns)
+    bad = validate.read_quarantine(spark, f"{scratch_dir}/v", facts.columns)
+    assert clean.columns == facts.columns
+    assert clean.count() + bad.count() == facts.count()
+    assert {r["reason"] for r in bad.collect()} == {"bad_date", "no_serial", "bad_failure"}
+    assert clean.exceptAll(facts).count() == 0
+
+
+def test_json_lines_file(spark, scratch_dir):
+    df = spark.createDataFrame([(2019, 4, 2), (None, 2, 1)], YEARLY_SCHEMA)
+    serving.write_json_lines(df, f"{scratch_dir}/j")
+    lines = sorted(r[0] for r in spark.read.text(f"{scratch_dir}/j").collect())
+    assert [json.loads(x) for x in lines] == [
+        {"year": 2019, "drive_count": 4, "drive_failures": 2},
+        {"year": None, "drive_count": 2, "drive_failures": 1}]
