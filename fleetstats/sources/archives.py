@@ -207,7 +207,8 @@ def _decode_members(columns):
                         with archive.open(member) as entry:
                             reader = pacsv.open_csv(
                                 entry,
-                                read_options=pacsv.ReadOptions(block_size=1 << 22, use_threads=False),
+                                read_options=pacsv.ReadOptions(block_size=1 << 22,
+                                                               use_threads=False),
                                 parse_options=pacsv.ParseOptions(newlines_in_values=True),
                                 convert_options=pacsv.ConvertOptions(
                                     column_types={n: pa.string() for n in names},
