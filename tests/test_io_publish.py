@@ -144,7 +144,9 @@ def test_merge_adds_and_is_idempotent(spark, scratch_dir):
 
 def test_summary_plan_is_one_exchange_and_pruned(spark, data_dir):
     df = summaries.daily_summary(spark.read.parquet(f"{data_dir}/sf0.01/drive_days.parquet"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    from tests.test_plans import _plan
+
+    plan = _plan(df)
     assert plan.count("Exchange") == 1
     assert "ReadSchema: struct<date:string,serial_number:string,failure:string>" in plan
     assert "Python" not in plan

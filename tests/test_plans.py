@@ -1,12 +1,19 @@
 """Physical plans: pruned scans, partial aggregation, no Python outside archive decoding."""
 
+import contextlib
+import io
+
 import pytest
 
 from fleetstats.plans import reports
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 REPORTS = [
