@@ -239,3 +239,27 @@ def model_annualized_failure_rate(df: DataFrame) -> DataFrame:
     return counts.select("year", "model", brand_of("model").alias("brand"),
                          F.col("drive_count").alias("drive_days"), "drive_failures",
                          rate.alias("afr_percent"))
+
+
+def daily_drive_sketches(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Mergeable HyperLogLog sketches of drives and failed drives per day.
+
+    Stored once per day (a few kilobytes each), the sketches merge into any
+    period with ``distinct_drives_from_sketches`` without reading the facts
+    again, so distinct counts can be kept up to date as archives arrive.
+    """
+    serial = F.when(is_drive("serial_number"), drive_serial("serial_number"))
+    failed_serial = F.when(failure_flag("failure") == 1, serial)
+    return (df.select(day_column(df).alias("date"), serial.alias("serial"),
+                      failed_serial.alias("failed_serial"))
+            .groupBy("date")
+            .agg(F.hll_sketch_agg("serial", lg_config_k).alias("drives_sketch"),
+                 F.hll_sketch_agg("failed_serial", lg_config_k).alias("failed_sketch")))
+
+
+def distinct_drives_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct drives and failed drives per year from daily sketches."""
+    return (sketches.groupBy(F.year("date").alias("year"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("drives_sketch")).alias("drives"),
+                 F.hll_sketch_estimate(F.hll_union_agg("failed_sketch"))
+                 .alias("failed_drives")))

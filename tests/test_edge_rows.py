@@ -141,3 +141,17 @@ def test_approx_distinct_close_to_exact(spark, data_dir):
                 assert approx[year][col] == 0
             else:
                 assert abs(approx[year][col] - e[col]) <= 0.1 * e[col]
+
+
+def test_daily_sketches_merge_into_yearly_counts(spark, data_dir):
+    from fleetstats.plans import reports
+
+    tables = f"{data_dir}/sf0.01"
+    facts = reports.drive_days(spark, tables)
+    sketches = summaries.daily_drive_sketches(facts)
+    merged = {r["year"]: r for r in summaries.distinct_drives_from_sketches(sketches).collect()}
+    exact = {r["year"]: r for r in summaries.distinct_drives_yearly(facts).collect()}
+    assert merged.keys() == exact.keys()
+    for year, e in exact.items():
+        for col in ("drives", "failed_drives"):
+            assert abs(merged[year][col] - e[col]) <= max(0.1 * e[col], 0)
