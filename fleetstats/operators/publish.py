@@ -48,20 +48,23 @@ def cluster_by_key(df: DataFrame, keys, partitions: int | None = None) -> DataFr
 
 
 def publish_table(df: DataFrame, path: str, schema: T.StructType, order_by,
-                  fill_text: bool = False) -> None:
+                  fill_text: bool = False, rows_per_file: int = 1_000_000) -> None:
     """Replace the serving table at ``path`` with ``df`` in declared types.
 
     ``fill_text`` turns null text into ``''`` after conforming (non-text
     columns keep their nulls). The conformed rows are checkpointed first, so
     a failure while computing them leaves the old table as it was, and a
-    summary computed from the table it replaces is safe to publish.
+    summary computed from the table it replaces is safe to publish. The
+    table is written as key-ordered files of about ``rows_per_file`` rows:
+    one sorted file for a summary, disjoint key ranges for larger tables.
     """
     conformed = conform_schema(df, schema)
     if fill_text:
         conformed = fill_empty(conformed)
     ensure_checkpoint_dir(df.sparkSession)
     ready = conformed.checkpoint(eager=True)
-    cluster_by_key(ready, order_by).write.mode("overwrite").parquet(path)
+    files = max(1, -(-ready.count() // rows_per_file))
+    cluster_by_key(ready, order_by, partitions=files).write.mode("overwrite").parquet(path)
 
 
 def consolidate(df: DataFrame, path: str, fmt: str = "parquet") -> None:

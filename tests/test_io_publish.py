@@ -212,3 +212,18 @@ def test_json_lines_file(spark, scratch_dir):
     assert [json.loads(x) for x in lines] == [
         {"year": 2019, "drive_count": 4, "drive_failures": 2},
         {"year": None, "drive_count": 2, "drive_failures": 1}]
+
+
+def test_published_files_are_sized_by_rows(spark, scratch_dir):
+    rows = spark.range(250).select(F.col("id").cast("int").alias("year"),
+                                   F.lit(1).cast("long").alias("drive_count"),
+                                   F.lit(0).cast("long").alias("drive_failures"))
+    publish.publish_table(rows.repartition(7), f"{scratch_dir}/one", YEARLY_SCHEMA, ["year"])
+    publish.publish_table(rows.repartition(7), f"{scratch_dir}/three", YEARLY_SCHEMA, ["year"],
+                          rows_per_file=100)
+    def parts(folder):
+        return sorted(f for f in os.listdir(local_path(folder)) if f.endswith(".parquet"))
+    assert len(parts(f"{scratch_dir}/one")) == 1
+    assert len(parts(f"{scratch_dir}/three")) == 3
+    years = pq.read_table(f"{scratch_dir}/one/{parts(f'{scratch_dir}/one')[0]}").column("year")
+    assert years.to_pylist() == list(range(250))
