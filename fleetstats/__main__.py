@@ -22,24 +22,27 @@ def _ints(text: str | None):
 
 
 def main(argv=None) -> None:
-    parser = argparse.ArgumentParser(prog="fleetstats")
+    parser = argparse.ArgumentParser(prog="fleetstats",
+                                     description="Hard-drive fleet jobs on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
-    p = sub.add_parser("ingest")
+    p = sub.add_parser("ingest", help="take in landed archives without a 'done' ledger entry")
     p.add_argument("--landing", required=True, help="folder the archives land in")
-    p.add_argument("--facts", required=True)
-    p.add_argument("--ledger", required=True)
+    p.add_argument("--facts", required=True, help="raw facts table (Parquet, by archive)")
+    p.add_argument("--ledger", required=True, help="ingest ledger table")
     p.add_argument("--years", help="comma-separated, default every year")
     p.add_argument("--quarters", help="comma-separated, default every quarter")
-    p = sub.add_parser("summaries")
-    p.add_argument("--facts", required=True)
-    p.add_argument("--out", required=True)
-    p = sub.add_parser("validate")
-    p.add_argument("--facts", required=True)
-    p.add_argument("--out", required=True)
-    p = sub.add_parser("audit")
-    p.add_argument("--facts", required=True)
-    p.add_argument("--landing", required=True)
-    p.add_argument("--out", required=True)
+    p.add_argument("--archives-per-job", type=int,
+                   help="split a large backlog into jobs of about this many archives")
+    p = sub.add_parser("summaries", help="publish daily, yearly and yearly-by-brand tables")
+    p.add_argument("--facts", required=True, help="raw facts table")
+    p.add_argument("--out", required=True, help="folder of the serving tables")
+    p = sub.add_parser("validate", help="split raw facts into clean and quarantined rows")
+    p.add_argument("--facts", required=True, help="raw facts table")
+    p.add_argument("--out", required=True, help="folder of the two outcome tables")
+    p = sub.add_parser("audit", help="write the ingest audit reports")
+    p.add_argument("--facts", required=True, help="raw facts table")
+    p.add_argument("--landing", required=True, help="folder the archives land in")
+    p.add_argument("--out", required=True, help="folder of the audit tables")
     args = parser.parse_args(argv)
 
     from fleetstats.session import apply_recommended_conf
@@ -53,7 +56,8 @@ def main(argv=None) -> None:
 
         landed = list_landed_files(spark, args.landing)
         ingest.ingest_new_archives(spark, landed, args.facts, args.ledger,
-                                   years=_ints(args.years), quarters=_ints(args.quarters))
+                                   years=_ints(args.years), quarters=_ints(args.quarters),
+                                   archives_per_job=args.archives_per_job)
     elif args.job == "summaries":
         from fleetstats.plans import ingest, pipeline
 
