@@ -3,7 +3,9 @@
 Audits join small per-member or per-archive aggregates, never raw rows with
 raw rows: the facts are first reduced by a partial aggregation to one row
 per key, so the joins carry at most one row per member or archive and
-adaptive execution may broadcast a side once it has measured it.
+adaptive execution may broadcast a side once it has measured it. The one
+row-level join, in the duplicate report, is a semi join of rows against the
+keys found repeated.
 """
 
 from __future__ import annotations
