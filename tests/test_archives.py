@@ -202,3 +202,12 @@ def test_new_header_columns_are_kept(spark, scratch_dir):
     wide = ingest.read_facts(spark, facts, every_column=True)
     assert wide.columns[-2:] == ["metric_a", "metric_b"]
     assert wide.where(F.col("metric_a").isNotNull()).count() == 2
+
+
+def test_scan_archives_excludes_near_miss_names(spark):
+    names = ["data_Q1_2020.zip", "data_Q2_2022 (1).zip", "data_Q3_2021.zip.part",
+             "data_q1_2020.zip", "data_Q5_2020.zip", "data_Q1_20.zip", "checksums.md5",
+             "README.txt", "xdata_Q1_2020.zip", "data_Q4_2023.ZIP"]
+    listing = spark.createDataFrame([(f"v/{n}", n) for n in names], "path string, name string")
+    got = [tuple(r) for r in archives.scan_archives(listing).collect()]
+    assert got == [("v/data_Q1_2020.zip", "data_Q1_2020.zip", 2020, 1)]
