@@ -179,8 +179,8 @@ def link_revisits(pages: DataFrame, id_col: str, payload: Column, least_bytes: i
     """
     keys = saved(pages.select(F.col(id_col).alias("page_id"), F.sha1(payload).alias("digest"),
                               F.octet_length(payload).alias("bytes")))
-    first = keys.where(F.col("bytes") >= least_bytes).groupBy("digest", "bytes").agg(
-        F.max("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    first = saved(keys.where(F.col("bytes") >= least_bytes).groupBy("digest", "bytes").agg(
+        F.max("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
     return keys.join(first, ["digest", "bytes"]).where("page_id <> first").select(
         F.col("page_id").alias("__page"), F.col("first").alias("refers_to"))
 
