@@ -65,7 +65,9 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.unhex(F.md5(text)).alias("second_digest"),
         F.octet_length(text).alias("n_bytes"),
         F.monotonically_increasing_id().alias("row")))
-    groups = merge_runs(digests, keep, fan_in, rounds)
+    # Stored groups are dealt anew for the join, so Spark can split the rows of
+    # a text with very many copies over several tasks.
+    groups = saved(merge_runs(digests, keep, fan_in, rounds))
     return digests.join(groups, TEXT_KEY).select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
