@@ -1,18 +1,20 @@
 """Web archives packed in ZIP files: writing WARC records and reading them back.
 
-A package stores its WARC member uncompressed, beside a CDX index with the
-place and length of each record in it. A reader therefore needs the end of the
-file (the central directory, in its ZIP64 form for large packages), the index
+Every record is compressed by itself and the package stores the WARC member as
+it is, beside a CDX index with the place and length of each record in it. A
+reader therefore needs the end of the file (the central directory, in its ZIP64 form for large packages), the index
 and the ranges of the records it wants, and extracts nothing. Payloads that
 repeat are written once; later records only refer to the first one.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -26,7 +28,7 @@ from fleetstats.llm.tables import saved
 from fleetstats.session import local_path, new_work_dir, ship_package
 from fleetstats.sources.tables import read_table
 
-WARC_MEMBER = "archive/data.warc"
+WARC_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.cdxj"
 #: Fixed date of all records and members, so that equal pages give equal files.
 RECORD_DATE = "2020-01-01T00:00:00Z"
@@ -77,8 +79,6 @@ class PackageWriter:
                  + name.encode())
 
     def add(self, data: bytes) -> None:
-        import zlib
-
         member = self.members[-1]
         member[2] = zlib.crc32(data, member[2])
         member[3] += len(data)
@@ -89,6 +89,7 @@ class PackageWriter:
         self.put(struct.pack("<4sLQQ", b"PK\7\x08", checksum, size, size))
 
     def record(self, key: str, data: bytes) -> None:
+        data = gzip.compress(data, 5, mtime=0)
         self.index.append({"key": key, "length": len(data), "offset": self.members[0][3]})
         self.add(data)
 
@@ -164,7 +165,8 @@ def read_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     for line in source.read(index.size).splitlines():
         entry = json.loads(line)
         source.seek(warc.offset + entry["offset"])
-        head, _, payload = source.read(entry["length"]).partition(b"\r\n\r\n")
+        record = gzip.decompress(source.read(entry["length"]))
+        head, _, payload = record.partition(b"\r\n\r\n")
         fields = dict(h.split(": ", 1) for h in head.decode().split("\r\n")[1:])
         yield fields, payload[:int(fields["Content-Length"])]
 
