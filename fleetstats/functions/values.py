@@ -66,7 +66,7 @@ def member_day(member: str | Column) -> Column:
 
 def numeric_value(c: str | Column) -> Column:
     """The text read as a decimal number (surrounding white space ignored)."""
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(" \t\n\r\f\v"))
     return F.when(t.rlike(_DECIMAL_NUMBER), t.try_cast("double"))
 
 

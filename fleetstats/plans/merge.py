@@ -34,19 +34,25 @@ def archive_contributions(facts: DataFrame) -> DataFrame:
                  F.sum("failed").cast("bigint").alias("drive_failures")))
 
 
-def merge_daily_summary(spark: SparkSession, new_facts: DataFrame, summary_dir: str) -> None:
+def merge_daily_summary(spark: SparkSession, new_facts: DataFrame, summary_dir: str,
+                        archives: DataFrame | None = None) -> None:
     """Merge the counts of ``new_facts`` into the daily summary at ``summary_dir``.
 
     ``summary_dir/daily`` is the daily table (``date, drive_count,
     drive_failures``); ``summary_dir/contributions`` holds the per-archive
-    counts behind it.
+    counts behind it. ``archives`` lists the archives (``path``) taken in
+    again; those without any rows now lose their earlier counts too.
     """
     ensure_checkpoint_dir(spark)
     base = summary_dir.rstrip("/")
-    (archive_contributions(new_facts).write.mode("overwrite")
+    counts = archive_contributions(new_facts)
+    if archives is not None:
+        # A row without counts makes the write replace the archive's partition.
+        counts = counts.unionByName(archives.select("path").distinct(), allowMissingColumns=True)
+    (counts.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("path").parquet(f"{base}/{CONTRIBUTIONS}"))
-    contributions = spark.read.parquet(f"{base}/{CONTRIBUTIONS}")
+    contributions = spark.read.parquet(f"{base}/{CONTRIBUTIONS}").where("drive_count IS NOT NULL")
     daily = (contributions.groupBy("date")
              .agg(F.sum("drive_count").cast("bigint").alias("drive_count"),
                   F.sum("drive_failures").cast("bigint").alias("drive_failures")))

@@ -131,13 +131,14 @@ def _list_entries(batches):
                             folder = name.rsplit("/", 1)[0] if "/" in name else ""
                             if name.endswith(".csv") and "__MACOSX" not in folder:
                                 with zf.open(info) as entry:
-                                    line = entry.readline()
-                                header = line.decode("utf-8-sig", "replace").rstrip("\r\n") or None
+                                    header = header_line(entry)
                         out["path"].append(path)
                         out["member"].append(name)
                         out["size_bytes"].append(info.file_size)
                         out["compressed_bytes"].append(info.compress_size)
-                        out["modified"].append(dt.datetime(*info.date_time))
+                        # Month and day are 0 in an entry stored without a time.
+                        out["modified"].append(
+                            dt.datetime(*info.date_time) if all(info.date_time[1:3]) else None)
                         out["header"].append(header)
             except Exception as exc:
                 raise RuntimeError(f"archive {path} is unreadable: {exc}") from exc
@@ -161,9 +162,34 @@ def list_archive_members(archives: DataFrame, root: str | None = None) -> DataFr
     return located.mapInArrow(_list_entries, LISTING_SCHEMA)
 
 
+def header_line(lines) -> str | None:
+    """The first line that is not blank, or None when there is none."""
+    for line in lines:
+        text = line.decode("utf-8-sig", "replace").rstrip("\r\n")
+        if text:
+            return text
+    return None
+
+
 def header_names(header: str) -> list[str]:
-    """Column names of a CSV header line."""
-    return next(csv.reader(io.StringIO(header)))
+    """Column names of a CSV header line; a repeated name raises ``ValueError``."""
+    names = next(csv.reader(io.StringIO(header)))
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"the header repeats the column {', '.join(repeated)}")
+    return names
+
+
+#: Uncompressed bytes that one decoding task takes on.
+TASK_BYTES = 128 << 20
+
+
+def decoding_tasks(total_bytes: int, files: int, parallelism: int) -> int:
+    """How many tasks decode ``files`` files: by their bytes, one file at least each.
+
+    Small inputs still use the cores at hand.
+    """
+    return max(1, min(files, max(-(-total_bytes // TASK_BYTES), parallelism)))
 
 
 def union_columns(headers_in_order) -> list[str]:
@@ -176,6 +202,16 @@ def union_columns(headers_in_order) -> list[str]:
     return seen
 
 
+def columns_of_files(headers_in_order) -> list[str]:
+    """``union_columns`` of (header line, file) pairs; an error names the file."""
+    for header, file in headers_in_order:
+        try:
+            header_names(header)
+        except ValueError as exc:
+            raise ValueError(f"{file}: {exc}") from exc
+    return union_columns([header for header, _ in headers_in_order])
+
+
 def _decode_members(columns):
     """Task body of pass 2: stream data members as Arrow batches of text."""
     import zipfile
@@ -262,11 +298,15 @@ def expand_archives(archives: DataFrame, root: str | None = None,
     first_seen = F.struct(*[F.col(c) for c in order_cols], F.col("path"), F.col("member"))
     headers = (members.where(F.col("header").isNotNull())
                .groupBy("header").agg(F.min(first_seen).alias("first"),
-                                      F.count("*").alias("n"))
+                                      F.count("*").alias("n"),
+                                      F.sum("size_bytes").alias("bytes"),
+                                      F.min_by("path", first_seen).alias("path"),
+                                      F.min_by("member", first_seen).alias("member"))
                .orderBy("first").collect())
-    columns = union_columns([r["header"] for r in headers])
-    total = sum(r["n"] for r in headers)
-    slots = max(1, min(total, spark.sparkContext.defaultParallelism * 4))
+    columns = columns_of_files(
+        [(r["header"], f"{r['path']} at {r['member']}") for r in headers])
+    slots = decoding_tasks(sum(r["bytes"] or 0 for r in headers), sum(r["n"] for r in headers),
+                           spark.sparkContext.defaultParallelism)
     out_schema = T.StructType(
         [T.StructField("path", T.StringType(), True), T.StructField("member", T.StringType(), True)]
         + [T.StructField(c, T.StringType(), True) for c in columns])
