@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstats.operators import audits, cleaning, ledger, summaries
+from fleetstats.operators import audits, cleaning, fleet_health, ledger, summaries
 from fleetstats.plans import validate
 from fleetstats.session import new_work_dir
 from fleetstats.sources import archives
@@ -198,3 +198,13 @@ def run_annualized_failure_rate(spark: SparkSession, tables_dir: str) -> DataFra
 def run_model_annualized_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failures per drive-year in percent, per exact model text and calendar year."""
     return summaries.model_annualized_failure_rate(drive_days(spark, tables_dir))
+
+
+def run_capacity_mix_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installed capacity in bytes per brand and calendar year, each drive once a year."""
+    return fleet_health.capacity_mix_yearly(drive_days(spark, tables_dir))
+
+
+def run_smart_outliers_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drives whose latest SMART readings lie far above the median of their model."""
+    return fleet_health.smart_outliers_by_model(drive_days(spark, tables_dir))
