@@ -51,6 +51,22 @@ def published_yearly(spark: SparkSession, tables_dir: str) -> str:
     return f"{work}/yearly_summary"
 
 
+def served_daily(spark: SparkSession, tables_dir: str) -> str:
+    """Publish the daily summary straight from the facts; return the table's path."""
+    table = new_work_dir(spark, "served-daily")
+    publish.publish_table(summaries.daily_summary(drive_days(spark, tables_dir)), table,
+                          SERVED_DAILY_SCHEMA, ["date"], fill_text=True)
+    return table
+
+
+def served_yearly(spark: SparkSession, tables_dir: str) -> str:
+    """Publish the yearly summary straight from the facts; return the table's path."""
+    table = new_work_dir(spark, "served-yearly")
+    publish.publish_table(summaries.yearly_summary(drive_days(spark, tables_dir)), table,
+                          SERVED_YEARLY_SCHEMA, ["year"])
+    return table
+
+
 def published_yearly_brand(spark: SparkSession, tables_dir: str) -> str:
     """Publish failures per (year, brand) from the raw facts; return the table path."""
     work = new_work_dir(spark, "yearly-brand")
@@ -97,12 +113,12 @@ def run_publish_yearly_brand_failures(spark: SparkSession, tables_dir: str) -> D
 
 def run_read_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published daily table read back for serving, in date order."""
-    return serving.read_daily_summary(spark, published_daily(spark, tables_dir))
+    return serving.read_daily_summary(spark, served_daily(spark, tables_dir))
 
 
 def run_read_yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published yearly table read back for serving, null year first."""
-    return serving.read_yearly_summary(spark, published_yearly(spark, tables_dir))
+    return serving.read_yearly_summary(spark, served_yearly(spark, tables_dir))
 
 
 def run_serve_daily_summary_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,13 +140,13 @@ def run_serve_yearly_brand_failures_json(spark: SparkSession, tables_dir: str) -
 
 def run_daily_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published daily table as one row of date-ordered, aligned arrays."""
-    table = serving.read_daily_summary(spark, published_daily(spark, tables_dir))
+    table = serving.read_daily_summary(spark, served_daily(spark, tables_dir))
     return serving.to_series(table, "date", ["drive_count", "drive_failures"])
 
 
 def run_yearly_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published yearly table as one row of year-ordered, aligned arrays."""
-    table = serving.read_yearly_summary(spark, published_yearly(spark, tables_dir))
+    table = serving.read_yearly_summary(spark, served_yearly(spark, tables_dir))
     return serving.to_series(table, "year", ["drive_count", "drive_failures"])
 
 

@@ -8,7 +8,14 @@ import pytest
 from fleetstats.operators.ledger import done_paths, read_ledger
 from fleetstats.plans import ingest, merge
 from fleetstats.sources import archives
-from fleetstats.sources.csv_files import scan_csv_raw, scan_csv_tree, write_csv
+from fleetstats.sources.csv_files import (
+    scan_csv_inferred,
+    scan_csv_raw,
+    scan_csv_tree,
+    scan_parts,
+    write_csv,
+)
+from fleetstats.sources.tables import YEARLY_SCHEMA
 
 HEADER = "date,serial_number,model,failure,new_metric\n"
 
@@ -111,3 +118,27 @@ def test_decoding_tasks_follow_the_bytes():
     assert archives.decoding_tasks(10, 100, 8) == 8
     assert archives.decoding_tasks(1000 * archives.TASK_BYTES, 50_000, 8) == 1000
     assert archives.decoding_tasks(1000 * archives.TASK_BYTES, 300, 8) == 300
+
+
+def test_parts_are_matched_by_name(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/parts")
+    texts = {"a": "year,drive_count,drive_failures\n2020,5,1\n",
+             "b": "drive_failures,note,drive_count,year\n2,x,7,\n", "c": "drive_failures,drive_count,year\n"}
+    for name, text in texts.items():
+        with open(f"{scratch_dir}/parts/{name}.csv", "w") as out:
+            out.write(text)
+    rows = scan_parts(spark, f"{scratch_dir}/parts", YEARLY_SCHEMA).collect()
+    assert {tuple(r) for r in rows} == {(2020, 5, 1), (None, 7, 2)}
+    with open(f"{scratch_dir}/parts/d.csv", "w") as out:
+        out.write("year,drive_count\n2021,1\n")
+    with pytest.raises(ValueError, match="drive_failures"):
+        scan_parts(spark, f"{scratch_dir}/parts", YEARLY_SCHEMA)
+
+
+def test_inferred_types_are_the_promised_ones(spark, scratch_dir):
+    rows = [("true", "2020-01-01 10:00:00", "1" * 20, "5", "3000000000", "2020-02-29", None),
+            ("false", None, "1", "-7", "1", None, None)]
+    write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in "abcdefg")),
+              f"{scratch_dir}/typed")
+    found = [kind for _, kind in scan_csv_inferred(spark, f"{scratch_dir}/typed").dtypes]
+    assert found == ["string", "string", "double", "int", "bigint", "date", "string"]
