@@ -67,6 +67,12 @@ def local_path(uri: str) -> str:
     return uri
 
 
+def arrow_uri(uri: str) -> str:
+    """A Spark path as Arrow names it: its scheme for S3 is ``s3``."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
 def is_missing_path(exc: Exception) -> bool:
     """True when a read failed only because the path does not exist yet."""
     from pyspark.errors import AnalysisException
@@ -97,7 +103,7 @@ def _write_bytes(uri: str, data: bytes) -> None:
         return
     from pyarrow import fs as pafs
 
-    filesystem, inner = pafs.FileSystem.from_uri(uri)
+    filesystem, inner = pafs.FileSystem.from_uri(arrow_uri(uri))
     filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(inner) as out:
         out.write(data)

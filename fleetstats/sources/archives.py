@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstats.session import ensure_checkpoint_dir, ship_package
+from fleetstats.session import arrow_uri, ensure_checkpoint_dir, ship_package
 
 # Landed archive names: data_Q<quarter>_<year>.zip, exactly.
 ARCHIVE_NAME = r"^data_Q([1-4])_([0-9]{4})\.zip$"
@@ -108,7 +108,7 @@ def open_binary(location: str):
     if location.startswith("file:"):
         local = "/" + location[len("file:"):].lstrip("/")
         return open(local, "rb")
-    filesystem, inner = pafs.FileSystem.from_uri(location)
+    filesystem, inner = pafs.FileSystem.from_uri(arrow_uri(location))
     return filesystem.open_input_file(inner)
 
 

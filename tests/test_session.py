@@ -23,3 +23,11 @@ def test_missing_path_is_told_apart(spark, scratch_dir):
     except Exception as exc:
         assert is_missing_path(exc)
     assert not is_missing_path(ValueError("other"))
+
+
+def test_spark_schemes_for_arrow():
+    from fleetstats.session import arrow_uri
+
+    assert arrow_uri("s3a://bucket/a b/c.zip") == "s3://bucket/a b/c.zip"
+    for same in ("s3://bucket/x", "hdfs://host/s3a://x", "/local/path", "file:/x"):
+        assert arrow_uri(same) == same
