@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstats.llm.tables import saved
-from fleetstats.session import local_path, new_work_dir, ship_package
+from fleetstats.session import arrow_uri, local_path, new_work_dir, ship_package
 from fleetstats.sources.tables import read_table
 
 WARC_MEMBER = "archive/data.warc.gz"
@@ -41,7 +41,7 @@ def _open(uri: str, mode: str) -> BinaryIO:
         return open(local_path(uri), mode)
     from pyarrow import fs
 
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = fs.FileSystem.from_uri(arrow_uri(uri))
     return filesystem.open_output_stream(path) if "w" in mode else filesystem.open_input_file(path)
 
 
