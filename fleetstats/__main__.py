@@ -1,6 +1,7 @@
 """Command line: ``python -m fleetstats <job> ...`` runs one fleet job on Spark.
 
 Jobs:
+  refresh    take in new landed archives and publish the summaries; run it regularly
   ingest     take in new landed archives (ledger-driven, restartable)
   summaries  publish the daily, yearly and yearly-by-brand tables in one pass
   validate   split raw facts into clean and quarantined rows
@@ -25,6 +26,11 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="fleetstats",
                                      description="Hard-drive fleet jobs on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
+    p = sub.add_parser("refresh", help="take in new archives and publish the summaries")
+    p.add_argument("--landing", required=True, help="folder the archives land in")
+    p.add_argument("--facts", required=True, help="raw facts table (Parquet, by archive)")
+    p.add_argument("--ledger", required=True, help="ingest ledger table")
+    p.add_argument("--out", required=True, help="folder of the serving tables")
     p = sub.add_parser("ingest", help="take in landed archives without a 'done' ledger entry")
     p.add_argument("--landing", required=True, help="folder the archives land in")
     p.add_argument("--facts", required=True, help="raw facts table (Parquet, by archive)")
@@ -50,7 +56,13 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"fleetstats-{args.job}").getOrCreate()
     apply_recommended_conf(spark)
 
-    if args.job == "ingest":
+    if args.job == "refresh":
+        from fleetstats.plans.refresh import refresh_from_landing
+        from fleetstats.sources.archives import list_landed_files
+
+        refresh_from_landing(spark, list_landed_files(spark, args.landing), args.facts,
+                             args.ledger, args.out)
+    elif args.job == "ingest":
         from fleetstats.plans import ingest
         from fleetstats.sources.archives import list_landed_files
 

@@ -9,7 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstats.operators import audits, cleaning, fleet_health, ledger, summaries
+from fleetstats.operators import (
+    audits,
+    cleaning,
+    failure_risk,
+    fleet_health,
+    ledger,
+    summaries,
+)
 from fleetstats.plans import validate
 from fleetstats.session import new_work_dir
 from fleetstats.sources import archives
@@ -208,3 +215,13 @@ def run_capacity_mix_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_smart_outliers_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drives whose latest SMART readings lie far above the median of their model."""
     return fleet_health.smart_outliers_by_model(drive_days(spark, tables_dir))
+
+
+def run_drive_survival_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand, the share of drives expected to outlast each year of age."""
+    return failure_risk.drive_survival_by_age(drive_days(spark, tables_dir))
+
+
+def run_failure_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of failing within 30 days for every drive still reporting."""
+    return failure_risk.failure_risk_scores(drive_days(spark, tables_dir))

@@ -6,7 +6,7 @@ import zipfile
 import pytest
 
 from fleetstats.operators.ledger import done_paths, read_ledger
-from fleetstats.plans import ingest, merge
+from fleetstats.plans import ingest, merge, refresh
 from fleetstats.sources import archives
 from fleetstats.sources.csv_files import (
     scan_csv_inferred,
@@ -142,3 +142,25 @@ def test_inferred_types_are_the_promised_ones(spark, scratch_dir):
               f"{scratch_dir}/typed")
     found = [kind for _, kind in scan_csv_inferred(spark, f"{scratch_dir}/typed").dtypes]
     assert found == ["string", "string", "double", "int", "bigint", "date", "string"]
+
+
+def test_refresh_takes_in_and_publishes_only_what_is_new(spark, scratch_dir):
+    facts, ledger, out = (f"{scratch_dir}/{n}" for n in ("facts", "ledger", "out"))
+    text = HEADER + "{0},S1,ST1,1,5\n"
+    members = {"data_Q1_2019.zip": {"2019-01-01.csv": text.format("2019-01-01")}}
+
+    def run():
+        files = landing(spark, scratch_dir, members)
+        taken = refresh.refresh_from_landing(spark, files, facts, ledger, out, scratch_dir)
+        return taken.count(), spark.read.parquet(f"{out}/daily_summary").count()
+
+    assert run() == (1, 1)
+    members["data_Q2_2019.zip"] = {"2019-04-01.csv": text.format("2019-04-01")}
+    assert run() == (1, 2)
+    before = sorted(os.listdir(f"{out}/daily_summary"))
+    assert run() == (0, 2)
+    assert sorted(os.listdir(f"{out}/daily_summary")) == before
+    # A run that took in an archive and stopped before publishing.
+    members["data_Q3_2019.zip"] = {"2019-07-01.csv": text.format("2019-07-01")}
+    ingest.ingest_new_archives(spark, landing(spark, scratch_dir, members), facts, ledger, scratch_dir)
+    assert run() == (0, 3)
