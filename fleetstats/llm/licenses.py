@@ -22,6 +22,7 @@ from fleetstats.session import ship_package
 from fleetstats.sources.tables import read_table
 
 GRAM_WORDS = 2
+PIECE_BYTES = 1 << 18
 #: Digits, lower-case letters and all bytes beyond ASCII make up words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32
                    for b in range(256))
@@ -65,13 +66,12 @@ NOTICES = (
 )
 
 
-def gram_hashes(text: str) -> tuple[np.ndarray, int]:
-    """A hash of every two neighbouring words, and the number of words.
+def _word_hashes(data: bytes) -> np.ndarray:
+    """A hash of every word of a piece of text that ends with a space.
 
-    Hashes of whole words come from sums over the text so far, with each byte
-    weighted by a power that its place within the word sets again to zero.
+    They come from sums over the piece so far, with each byte mixed with its
+    place within the word.
     """
-    data = f"{text} ".encode("utf-8", "replace").translate(WORD_BYTES)
     codes = np.frombuffer(data, np.uint8)
     inside = codes != 32
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -79,7 +79,7 @@ def gram_hashes(text: str) -> tuple[np.ndarray, int]:
         edges = np.concatenate(([0], edges))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, np.int64), 0
+        return np.empty(0, np.uint64)
     with np.errstate(over="ignore"):
         within = np.arange(len(codes)) - np.repeat(
             np.concatenate(([0], starts)), np.diff(np.concatenate(([0], starts, [len(codes)]))))
@@ -89,9 +89,26 @@ def gram_hashes(text: str) -> tuple[np.ndarray, int]:
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(mixed ^ mixed >> np.uint64(32), out=sums[1:])
         words = (sums[ends] - sums[starts]) * np.uint64(0x94D049BB133111EB)
-        words ^= words >> np.uint64(31)
+        return words ^ words >> np.uint64(31)
+
+
+def gram_hashes(text: str) -> tuple[np.ndarray, int]:
+    """A hash of every two neighbouring words, and the number of words.
+
+    Words are hashed piece by piece, so a very long text needs little more
+    memory than its words.
+    """
+    data = f"{text} ".encode("utf-8", "replace").translate(WORD_BYTES)
+    pieces, start = [], 0
+    while start < len(data):
+        # The piece ends with the word that reaches its full size.
+        stop = data.find(b" ", min(start + PIECE_BYTES, len(data)) - 1) + 1
+        pieces.append(_word_hashes(data[start:stop]))
+        start = stop
+    words = np.concatenate(pieces)
+    with np.errstate(over="ignore"):
         grams = words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:]
-    return grams.view(np.int64), len(starts)
+    return grams.view(np.int64), len(words)
 
 
 def template_places(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
