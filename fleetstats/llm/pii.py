@@ -25,7 +25,9 @@ class Kind:
     ``pattern`` finds the spans, leftmost first and without overlap; ``hint``
     is a cheaper pattern found in every text that has such a span. ``score``
     is what a confirmed span counts by itself; a word of ``context`` shortly
-    before it adds ``CONTEXT_BONUS``.
+    before it adds ``CONTEXT_BONUS``. A pattern with ``head`` matches only that
+    many characters and looks ahead for the whole span, its group 1, so a span
+    that fails its checks hides no other one that starts inside it.
     """
 
     name: str
@@ -33,12 +35,26 @@ class Kind:
     hint: str
     score: float
     context: str
+    head: int = 0
 
 
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
 LEAST_SCORE = 0.5
 
+#: Countries by the length of their bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                 for length, countries in IBAN_COUNTRIES.items())
+
 # Possessive quantifiers and the start conditions keep matching linear on long
 # runs of digits or letters. They change no match: what may follow a run is
 # never a character of the run, so a later start inside it cannot succeed.
@@ -52,8 +68,8 @@ KINDS = (
          r"[0-9]", 0.7, "card|visa|mastercard|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          r"\+[0-9]", 0.7, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         r"[A-Z]{2}[0-9]{2}", 0.7, "iban|account|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}",
+         r"[A-Z]{2}[0-9]{2}", 0.7, "iban|account|bank", head=4),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          r"[0-9]-[0-9]", 0.3, "ssn|social security|national id|tax id"),
 )
@@ -99,11 +115,12 @@ def _confirmed(kind: Column, value: Column) -> Column:
 
 def _proposed(number: int, kind: Kind, text: Column) -> Column:
     """The matches of one kind, each with the text length since the last one."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     pieces = F.zip_with(
         F.split(text, kind.pattern, -1), matches,
         lambda gap, value: F.struct(
             F.lit(number).alias("kind"), F.length(gap).alias("gap"), value.alias("value"),
+            (F.lit(kind.head) if kind.head else F.length(value)).alias("matched"),
             F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
     # The text after the last match has no match of its own.
     return F.when(text.rlike(kind.hint), F.filter(pieces, lambda p: p["value"].isNotNull())
@@ -136,12 +153,13 @@ def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         CONTEXT_BONUS).otherwise(0.0))
     placed = (
         pieces
-        .withColumn("end", F.sum(F.col("p.gap") + F.length("p.value")).over(before))
+        .withColumn("start", F.sum(F.col("p.gap") + F.col("p.matched")).over(before)
+                    - F.col("p.matched"))
         .withColumn("score", score)
         .withColumn("good", F.col("p").isNotNull() & (F.col("score") >= LEAST_SCORE)
                     & _confirmed(F.element_at(names, number), F.col("p.value"))))
-    span = F.struct(F.col("p.kind").alias("kind"),
-                    (F.col("end") - F.length("p.value")).alias("start"), "end", "score")
+    span = F.struct(F.col("p.kind").alias("kind"), "start",
+                    (F.col("start") + F.length("p.value")).alias("end"), "score")
     return placed.groupBy("row", "doc_id").agg(
         F.sort_array(F.collect_list(F.when(F.col("good"), span))).alias("spans")).drop("row")
 

@@ -117,6 +117,21 @@ def test_personal_data_against_plain_search(spark):
     assert [s[0] for s in rows[9]] == [5] and rows[10] == []
 
 
+def test_bank_accounts_end_where_their_country_says(spark):
+    # Account numbers from public examples, in invented sentences.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"]
+    after = ["", " Thanks", " BIC COBADEFF", " 2024", " A", ", ok", " " + numbers[1]]
+    texts = [f"to {n}{a}" for n in numbers for a in after]
+    # The first start is that of no valid number, but covers one.
+    texts += ["AT12 " + numbers[0], numbers[0] + "1", numbers[0] + "x", numbers[0][:-1] + "3"]
+    rows = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == 4]
+            for r in pii.find_pii(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts[:-4]):
+        number = numbers[i // len(after)]
+        assert rows[i] == [number] + [numbers[1]] * (i % len(after) == 6), text
+    assert [rows[i] for i in range(len(texts) - 4, len(texts))] == [[numbers[0]], [], [], []]
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None]), "x")
