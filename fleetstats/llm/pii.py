@@ -3,8 +3,9 @@
 A regular expression proposes the spans of each kind. A validator then
 confirms or drops them: number ranges for network addresses, the Luhn
 checksum for payment cards, digit counts for phones and the mod-97 checksum
-for bank accounts. Words just before a span raise its score, and kinds that
-are ambiguous by themselves are reported only where such words stand.
+for bank accounts. Words just before a span, or before the list that it stands
+in, raise its score, and kinds that are ambiguous by themselves are reported
+only where such words stand.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ class Kind:
     ``pattern`` finds the spans, leftmost first and without overlap; ``hint``
     is a cheaper pattern found in every text that has such a span. ``score``
     is what a confirmed span counts by itself; a word of ``context`` shortly
-    before it adds ``CONTEXT_BONUS``. A pattern with ``head`` matches only that
+    before it, or before the list of such spans that it continues, adds
+    ``CONTEXT_BONUS``. A pattern with ``head`` matches only that
     many characters and looks ahead for the whole span, its group 1, so a span
     that fails its checks hides no other one that starts inside it.
     """
@@ -114,14 +116,20 @@ def _confirmed(kind: Column, value: Column) -> Column:
 
 
 def _proposed(number: int, kind: Kind, text: Column) -> Column:
-    """The matches of one kind, each with the text length since the last one."""
+    """The matches of one kind, each with the text length since the last one.
+
+    ``word`` is how far before the match the last context word since then
+    starts, null if none does within ``CONTEXT_CHARS``.
+    """
+    word = rf"\b(?:{kind.context})\b"
+    last_word = F.lit(rf"(?is){word}(?!.*{word}).*")
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     pieces = F.zip_with(
         F.split(text, kind.pattern, -1), matches,
         lambda gap, value: F.struct(
             F.lit(number).alias("kind"), F.length(gap).alias("gap"), value.alias("value"),
             (F.lit(kind.head) if kind.head else F.length(value)).alias("matched"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
+            F.length(F.regexp_substr(F.right(gap, F.lit(CONTEXT_CHARS)), last_word)).alias("word")))
     # The text after the last match has no match of its own.
     return F.when(text.rlike(kind.hint), F.filter(pieces, lambda p: p["value"].isNotNull())
                   ).otherwise(F.array())
@@ -146,22 +154,29 @@ def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     before = Window.partitionBy("row", "p.kind").orderBy("no")
     names = F.array(*[F.lit(k.name) for k in KINDS])
     scores = F.array(*[F.lit(k.score) for k in KINDS])
-    context = F.array(*[F.lit(rf"(?i)\b(?:{k.context})\b") for k in KINDS])
     number = F.col("p.kind") + 1
-    score = F.least(F.lit(1.0), F.element_at(scores, number) + F.when(
-        F.regexp_like(F.col("p.before"), F.element_at(context, number)),
-        CONTEXT_BONUS).otherwise(0.0))
     placed = (
         pieces
         .withColumn("start", F.sum(F.col("p.gap") + F.col("p.matched")).over(before)
                     - F.col("p.matched"))
-        .withColumn("score", score)
-        .withColumn("good", F.col("p").isNotNull() & (F.col("score") >= LEAST_SCORE)
-                    & _confirmed(F.element_at(names, number), F.col("p.value"))))
-    span = F.struct(F.col("p.kind").alias("kind"), "start",
-                    (F.col("start") + F.length("p.value")).alias("end"), "score")
-    return placed.groupBy("row", "doc_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("good"), span))).alias("spans")).drop("row")
+        .withColumn("end", F.col("start") + F.length("p.value"))
+        .withColumn("valid", F.col("p").isNotNull()
+                    & _confirmed(F.element_at(names, number), F.col("p.value")))
+        .withColumn("word_at", F.max(F.col("start") - F.col("p.word")).over(before))
+        .withColumn("last_end", F.max(F.when(F.col("valid"), F.col("end"))).over(
+            before.rowsBetween(Window.unboundedPreceding, -1))))
+    # A list goes on while the next span starts within the context of the last
+    # one; a word before any span of a list counts for all that follow in it.
+    named = F.col("start") - F.col("word_at") <= CONTEXT_CHARS
+    begins = F.coalesce(F.col("start") - F.col("last_end") > CONTEXT_CHARS, F.lit(True))
+    last_named = F.max(F.when(F.col("valid") & named, F.col("no"))).over(before)
+    last_begun = F.max(F.when(F.col("valid") & begins, F.col("no"))).over(before)
+    scored = placed.withColumn("score", F.least(F.lit(1.0), F.element_at(scores, number) + F.when(
+        last_named >= last_begun, CONTEXT_BONUS).otherwise(0.0)))
+    good = F.col("valid") & (F.col("score") >= LEAST_SCORE)
+    span = F.struct(F.col("p.kind").alias("kind"), "start", "end", "score")
+    return scored.groupBy("row", "doc_id").agg(
+        F.sort_array(F.collect_list(F.when(good, span))).alias("spans")).drop("row")
 
 
 def pii_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,6 +132,18 @@ def test_bank_accounts_end_where_their_country_says(spark):
     assert [rows[i] for i in range(len(texts) - 4, len(texts))] == [[numbers[0]], [], [], []]
 
 
+def test_context_words_count_for_a_whole_list(spark):
+    # Invented numbers.
+    ids = [f"{100 + i}-45-{6000 + i}" for i in range(30)]
+    far = "and then nothing of the kind for a long while "
+    texts = ["SSN " + ", ".join(ids), ", ".join(ids), f"SSN {ids[0]} {far}{ids[1]}, {ids[2]}",
+             f"{ids[0]}, SSN {ids[1]}, {ids[2]}", "card 12 of 4111 1111 1111 1111"]
+    rows = {r["doc_id"]: r["spans"] for r in pii.find_pii(frame(spark, texts)).collect()}
+    found = [[texts[i][s["start"]:s["end"]] for s in rows[i]] for i in range(4)]
+    assert found == [ids, [], ids[:1], ids[1:3]]
+    assert [s["score"] for s in rows[4]] == [1.0]
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None]), "x")
