@@ -84,6 +84,20 @@ def edit_distance_within(region: np.ndarray, passage: np.ndarray, band: int, bud
     return True
 
 
+def passage_spans(size: int, length: int, excerpt: int) -> list[tuple[int, int]]:
+    """Start and end of the passages that stand for an item of ``size`` characters.
+
+    Long passages bear more edits in one place. The short ones start so close
+    together that every ``excerpt`` characters of the item hold a whole one.
+    """
+    short = excerpt * 3 // 4
+    spans = set()
+    for window, stride in ((length, length // 2), (short, excerpt - short)):
+        last = max(0, size - window)
+        spans |= {(k, min(size, k + window)) for k in (*range(0, last, stride), last)}
+    return sorted(spans)
+
+
 @dataclass
 class PassageIndex:
     """The q-grams of some benchmark passages and the bounds of each."""
@@ -97,13 +111,13 @@ class PassageIndex:
     place: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], edit_share: float, length: int) -> PassageIndex:
+    def build(cls, items: list[tuple[int, str]], edit_share: float, length: int,
+              excerpt: int) -> PassageIndex:
         item, passages, edits, least, grams = [], [], [], [], []
         for item_id, text in items:
             codes = plain(text)
-            last = max(0, len(codes) - length)
-            for start in sorted({*range(0, last, length // 2), last}):
-                part = codes[start:start + length]
+            for start, end in passage_spans(len(codes), length, excerpt):
+                part = codes[start:end]
                 m = len(part)
                 if m < Q:
                     continue
@@ -217,13 +231,14 @@ def _items_in(index: Broadcast) -> Callable[[Column], Column]:
 
 def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                  item_text_col: str = "text", edit_share: float = 0.06, length: int = 120,
-                 block_chars: int = 4_000_000) -> Column:
+                 excerpt: int = 80, block_chars: int = 4_000_000) -> Column:
     """Ids of the benchmark items with a passage in the whole text of a row.
 
-    An item is looked for in passages of ``length`` characters that overlap by
-    half, so an item that was copied in part is found too; a shorter item is
-    one passage. A passage may differ by ``edit_share`` of its characters;
-    case, punctuation and spacing never count. Items of fewer than 12 letters
+    An item is looked for in passages of up to ``length`` characters, so one
+    that was copied in part is found too: every exact copy of ``excerpt`` or
+    more characters of an item counts, wherever it starts, and a shorter item
+    counts as a whole. A passage may differ by ``edit_share`` of its
+    characters; case, punctuation and spacing never count. Items of fewer than 12 letters
     and digits are too short to identify and are not looked for. Null and
     empty texts hold no item, and a null or empty item is in no text.
 
@@ -234,7 +249,8 @@ def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "
     ship_package(spark)
     found = [F.array().cast("array<long>")]
     for block in benchmark_blocks(benchmark, item_col, item_text_col, block_chars):
-        index = spark.sparkContext.broadcast(PassageIndex.build(block, edit_share, length))
+        index = spark.sparkContext.broadcast(PassageIndex.build(
+            block, edit_share, length, excerpt))
         found.append(_items_in(index)(full_text(text_col)))
     return F.array_sort(F.array_distinct(F.concat(*found)))
 
