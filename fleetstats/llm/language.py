@@ -133,13 +133,13 @@ def predicted_language(model: LanguageModel, text_col: str = "text") -> Column:
 
 def keep_known_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          lang_col: str = "lang") -> DataFrame:
-    """The rows whose text is in a known language, columns unchanged.
+    """The rows whose text has letters, columns unchanged.
 
     The model learns from the rows that name their language; rows that do not
-    get the language found.
+    get the language found, which is ``und`` if no row names one.
     """
     found = predicted_language(learn_languages(docs, id_col, text_col, lang_col), text_col)
-    return (docs.withColumn("__found", found).where(F.col("__found.lang") != UNKNOWN)
+    return (docs.where(F.col(text_col).rlike(r"\p{L}")).withColumn("__found", found)
             .withColumn(lang_col, F.coalesce(F.col(lang_col), F.col("__found.lang")))
             .drop("__found"))
 

@@ -23,6 +23,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def last_place(wanted: int, rows: int) -> int:
+    """The signed 64-bit hash up to which ``wanted`` of ``rows`` hashes are expected."""
+    return min(2**64, 2**64 * wanted // rows) - 2**63 - 1
+
+
 def bounded_sample(df: DataFrame, class_col: str, id_col: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each class, chosen by a hash of the id.
 
@@ -30,11 +35,10 @@ def bounded_sample(df: DataFrame, class_col: str, id_col: str, per_class: int) -
     out. Only the row counts of the classes reach the driver, and the choice
     is a plain filter, which is the same on every run.
     """
-    slots = 1_000_000
     counts = df.where(F.col(class_col).isNotNull()).groupBy(class_col).count().collect()
-    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(slots))
+    place = F.xxhash64(F.lit("sample"), F.col(id_col))
     chosen = F.lit(False)
     for name, rows in counts:
         chosen = chosen | ((F.col(class_col) == F.lit(name))
-                           & (place < min(slots, slots * per_class // rows)))
+                           & (place <= last_place(per_class, rows)))
     return df.where(chosen)

@@ -9,7 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from fleetstats.llm import chat, language, licenses, mixing, pii, quality, warc
+from fleetstats.llm import chat, language, licenses, mixing, pii, quality, tables, warc
 
 
 def frame(spark, texts):
@@ -58,6 +58,17 @@ def test_languages_on_held_out_texts(spark):
     assert kept.where("doc_id = 900").first()["lang"] == "xx"
 
 
+def test_texts_stay_when_no_row_names_a_language(spark):
+    docs = frame(spark, ["kala lo", "...", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert [tuple(r) for r in language.keep_known_languages(docs).collect()] == [(0, "kala lo", "und")]
+
+
+def test_sample_keeps_its_expected_size_at_every_size():
+    for rows in (1, 999, 1000, 1001, 10**6, 10**10, 10**15):
+        share = (tables.last_place(1000, rows) + 2**63 + 1) / 2**64
+        assert share * rows == pytest.approx(min(rows, 1000))
+
+
 def test_code_lengths_are_those_of_a_proper_code():
     import numpy as np
 
