@@ -172,7 +172,7 @@ def read_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def link_revisits(pages: DataFrame, id_col: str, payload: Column, least_bytes: int) -> DataFrame:
-    """``page_id``, ``digest`` and, for a repeated payload, ``refers_to``.
+    """Page, digest and length of each repeated payload, and what it ``refers_to``.
 
     Of the pages with the same payload of ``least_bytes`` or more, the one
     with the largest id is the response that the others refer to. Digests are
@@ -184,7 +184,8 @@ def link_revisits(pages: DataFrame, id_col: str, payload: Column, least_bytes: i
     first = saved(keys.where(F.col("bytes") >= least_bytes).groupBy("digest", "bytes").agg(
         F.max("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
     return keys.join(first, ["digest", "bytes"]).where("page_id <> first").select(
-        F.col("page_id").alias("__page"), F.col("first").alias("refers_to"))
+        F.col("page_id").alias("__page"), F.col("digest").alias("__digest"),
+        F.col("bytes").alias("__bytes"), F.col("first").alias("refers_to"))
 
 
 def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -200,7 +201,10 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     ship_package(spark)
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary")
     revisits = link_revisits(pages, id_col, payload, least_bytes).distinct()
-    rows = pages.join(revisits, F.col(id_col) == F.col("__page"), "left").select(
+    # An id may stand for several pages, of which only some are copies.
+    same = ((F.col(id_col) == F.col("__page")) & (F.sha1(payload) == F.col("__digest"))
+            & (F.octet_length(payload) == F.col("__bytes")))
+    rows = pages.join(revisits, same, "left").select(
         F.col(id_col).cast("string").alias("page"), F.coalesce(url_col, F.lit("")).alias("url"),
         payload.alias("payload"), F.col("refers_to").cast("string").alias("refers_to"))
 

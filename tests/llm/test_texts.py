@@ -249,3 +249,12 @@ def test_archived_pages_come_back(spark, scratch_dir):
     assert (found[1]["record_type"], found[1]["refers_to"]) == ("revisit", "2")
     assert {found[p]["record_type"] for p in (2, 3, 4, 5, 6)} == {"response"}
     assert warc.read_packages(warc.write_packages(pages.limit(0), scratch_dir)).count() == 0
+
+
+def test_pages_with_one_id_keep_their_own_payloads(spark, scratch_dir):
+    a, b, c = "a" * 2000, "b" * 2000, "c" * 2000
+    rows = [(1, "u", a), (1, "u", b), (1, "u", c), (2, "u", a), (3, "u", b)]
+    found = warc.read_packages(warc.write_packages(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir)).collect()
+    assert sorted((r["page_id"], r["refers_to"] or "", r["payload"].decode()) for r in found) == [
+        ("1", "", c), ("1", "2", ""), ("1", "3", ""), ("2", "", a), ("3", "", b)]
