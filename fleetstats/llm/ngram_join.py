@@ -20,7 +20,6 @@ pairs. The trees then look only for links between sets that are still apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,10 +33,10 @@ from fleetstats.llm.tables import full_text, saved
 from fleetstats.session import ship_package
 from fleetstats.sources.tables import read_table
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Counters of the table that tells common shingles from rare ones, and the rows it is sent in.
-COUNTERS, CHUNKS = 1 << 20, 64
+COUNTERS, CHUNKS = 1 << 22, 64
+MIX = np.uint64(0x9E3779B97F4A7C15)
 GROUPS = 64
 LEAF = 32
 #: Sets of one shingle that a tree holds at most on either side, and sets that a task takes at once.
@@ -46,16 +45,16 @@ BLOCK, TASK_ROWS = 4096, 20_000
 
 def shingles(text: str, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles; a shorter text is one shingle."""
-    found = WORD.findall(text.encode("utf-8", "replace").translate(LOWER))
-    if not found:
-        return np.empty(0, np.int64)
-    line = b" ".join(found)
-    ends = (np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1) - 1).tolist()
-    starts = [0, *(e + 1 for e in ends)]
-    digest = xxhash.xxh3_64_intdigest
-    return np.unique(np.fromiter(
-        (digest(line[i:j]) for i, j in zip(starts, ends[min(words, len(ends)) - 1:])),
-        np.uint64).view(np.int64))
+    # Bytes are split at spaces and at the control characters 9 to 13.
+    found = text.encode("utf-8", "replace").translate(LOWER).split()
+    size = min(words, len(found))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    mixed = np.full(max(0, len(found) - size + 1) if found else 0, size, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ hashes[k:k + len(mixed)]) * MIX
+        mixed ^= mixed >> np.uint64(32)
+    mixed = np.sort(mixed.view(np.int64))
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])] if len(mixed) else mixed
 
 
 def shingle_counters(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
@@ -63,10 +62,8 @@ def shingle_counters(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
 
     Every task sends one table of fixed size, in chunks that are summed as they come.
     """
-    size = COUNTERS // CHUNKS
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(COUNTERS, np.int64)
+        table = np.zeros(COUNTERS, np.int32)
         for rows in batches:
             for text in rows["text"]:
                 np.add.at(table, shingles(text, words) & (COUNTERS - 1), 1)
@@ -77,14 +74,15 @@ def shingle_counters(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for rows in batches:
             for chunk, counts in rows.itertuples(index=False):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.int64)
-        yield pd.DataFrame({"chunk": list(sums), "counts": [s.tobytes() for s in sums.values()]})
+                sums[chunk] = sums.get(chunk, np.int64(0)) + np.frombuffer(counts, np.int32)
+        yield pd.DataFrame({"chunk": list(sums), "counts": [
+            np.minimum(s, 2**31 - 1).astype(np.int32).tobytes() for s in sums.values()]})
 
     schema = "chunk int, counts binary"
-    table = np.zeros((CHUNKS, size), np.int64)
+    table = np.zeros((CHUNKS, COUNTERS // CHUNKS), np.int32)
     for chunk, counts in (docs.select(full_text(text_col).alias("text")).mapInPandas(count, schema)
                           .repartition(CHUNKS, "chunk").mapInPandas(add, schema).collect()):
-        table[chunk] = np.frombuffer(counts, np.int64)
+        table[chunk] = np.frombuffer(counts, np.int32)
     return table.ravel()
 
 
