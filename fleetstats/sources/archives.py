@@ -23,7 +23,7 @@ import csv
 import io
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,8 +157,10 @@ def list_archive_members(archives: DataFrame, root: str | None = None) -> DataFr
     """
     ship_package(archives.sparkSession)
     located = archives.select("path", _location(archives, root).alias("location"))
-    located = located.repartition(max(1, archives.sparkSession.sparkContext.defaultParallelism),
-                                  "path")
+    # Opening an archive costs a few reads, so tasks follow their number, not the
+    # cores that happen to be there.
+    tasks = -(-archives.count() // ARCHIVES_PER_TASK) or 1
+    located = located.repartition(tasks, "path")
     return located.mapInArrow(_list_entries, LISTING_SCHEMA)
 
 
@@ -180,6 +182,9 @@ def header_names(header: str) -> list[str]:
     return names
 
 
+#: Archives that one task lists.
+ARCHIVES_PER_TASK = 4
+
 #: Uncompressed bytes that one decoding task takes on.
 TASK_BYTES = 128 << 20
 
@@ -212,6 +217,22 @@ def columns_of_files(headers_in_order) -> list[str]:
     return union_columns([header for header, _ in headers_in_order])
 
 
+def with_offsets(members: DataFrame) -> DataFrame:
+    """Members with ``offset``, the bytes of those before them by path and member.
+
+    Sizes are summed within each archive, and only the archives' totals in a row.
+    Members without a header hold no rows and count for nothing.
+    """
+    size = F.when(F.col("header").isNotNull(), F.coalesce("size_bytes", F.lit(0))).otherwise(0)
+    order = Window.partitionBy("path").orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
+    archives = members.groupBy("path").agg(F.sum(size).alias("total"))
+    before = archives.select("path", F.coalesce(F.sum("total").over(
+        Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    return (members.withColumn("inside", F.coalesce(F.sum(size).over(order), F.lit(0)))
+            .join(before, "path").withColumn("offset", F.col("before") + F.col("inside"))
+            .drop("before", "inside"))
+
+
 def _decode_members(columns):
     """Task body of pass 2: stream data members as Arrow batches of text."""
     import zipfile
@@ -294,7 +315,7 @@ def expand_archives(archives: DataFrame, root: str | None = None,
                .dropDuplicates(["path", "member"])
                .join(archives.select("path", *order_cols,
                                      _location(archives, root).alias("location")), "path"))
-    members = members.checkpoint()
+    members = with_offsets(members).checkpoint()
     first_seen = F.struct(*[F.col(c) for c in order_cols], F.col("path"), F.col("member"))
     headers = (members.where(F.col("header").isNotNull())
                .groupBy("header").agg(F.min(first_seen).alias("first"),
@@ -310,12 +331,12 @@ def expand_archives(archives: DataFrame, root: str | None = None,
     out_schema = T.StructType(
         [T.StructField("path", T.StringType(), True), T.StructField("member", T.StringType(), True)]
         + [T.StructField(c, T.StringType(), True) for c in columns])
-    # Contiguous (path, member) ranges: each task reads consecutive members of
-    # few archives (one open archive at a time, few output files per
-    # archive), and an archive much larger than the others still spreads
-    # over many tasks. A single member is one compressed stream, the unit
-    # of parallelism; it is decoded in bounded batches.
-    spread = (members.select("path", "location", "member", "header")
-              .repartitionByRange(slots, "path", "member")
-              .sortWithinPartitions("path", "member"))
+    # Each task reads consecutive members of few archives, one open archive at a
+    # time, up to its share of all bytes. A single member is one compressed
+    # stream, the unit of parallelism; it is decoded in bounded batches.
+    share = max(1, -(-sum(r["bytes"] or 0 for r in headers) // slots))
+    task = F.least(F.lit(slots - 1), F.floor(F.col("offset") / share)).cast("int")
+    spread = (members.where(F.col("header").isNotNull())
+              .select("path", "location", "member", "header", task.alias("task"))
+              .repartitionById(slots, "task").sortWithinPartitions("path", "member").drop("task"))
     return spread.mapInArrow(_decode_members(columns), out_schema)

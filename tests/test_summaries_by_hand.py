@@ -79,8 +79,7 @@ def test_restart_replaces_partly_written_rows(spark, scratch_dir):
     chosen = archives.scan_archives(files)
     log_entries(spark, ledger, chosen, "started", 1)
     part = ingest.archive_rows(chosen, scratch_dir).where("serial_number = 'S1'")
-    part.selectExpr("*", f"'{ingest.FROM_ARCHIVE}' AS load").write.partitionBy(
-        "path", "load").parquet(facts)
+    ingest.store_load(part.selectExpr("*", f"'{ingest.FROM_ARCHIVE}' AS load"), facts)
     for _ in range(2):
         ingest.ingest_new_archives(spark, files, facts, ledger, scratch_dir)
         assert serials(spark, facts) == ["S1", "S2"]
