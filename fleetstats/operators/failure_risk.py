@@ -25,7 +25,7 @@ ERROR_COUNTERS = ("smart_5_raw", "smart_187_raw", "smart_188_raw", "smart_197_ra
                   "smart_198_raw")
 
 
-def _finite(column: str) -> Column:
+def finite_number(column: str) -> Column:
     """The number in a text column, null when there is none or it is infinite."""
     value = numeric_value(column)
     return F.when(F.abs(value) < float("inf"), value)
@@ -40,7 +40,7 @@ def drive_survival_by_age(df: DataFrame) -> DataFrame:
     without a serial, a model or an age are left out; bad dates do not matter.
     One aggregation reduces the facts to brands times ages before the window.
     """
-    hours = _finite("smart_9_raw")
+    hours = finite_number("smart_9_raw")
     counts = (df.where(is_drive("serial_number") & null_if_token("model").isNotNull()
                        & (hours >= 0))
               .groupBy(brand_of("model").alias("brand"),
@@ -72,7 +72,7 @@ def failure_risk_scores(df: DataFrame, counters=ERROR_COUNTERS, days: int = 30,
     rows = df.select(
         drive_serial("serial_number").alias("serial_number"), day_column(df).alias("date"),
         failure_flag("failure").alias("failed"),
-        *[F.coalesce(F.log1p(F.greatest(_finite(c), F.lit(0.0))), F.lit(0.0)).alias(c)
+        *[F.coalesce(F.log1p(F.greatest(finite_number(c), F.lit(0.0))), F.lit(0.0)).alias(c)
           for c in counters]).where("serial_number IS NOT NULL AND date IS NOT NULL")
     recent = F.date_sub(F.lit(rows.agg(F.max("date")).first()[0]).cast("date"), days)
     warned = (rows.where("failed = 1")

@@ -17,6 +17,7 @@ from fleetstats.functions import (
     null_if_token,
     numeric_value,
 )
+from fleetstats.operators.failure_risk import finite_number
 from fleetstats.operators.summaries import day_column
 
 OUTLIER_SPREADS = 5
@@ -69,7 +70,7 @@ def smart_outliers_by_model(df: DataFrame) -> DataFrame:
     drives = (df.where(is_drive("serial_number") & day.isNotNull())
               .groupBy(drive_serial("serial_number").alias("serial_number"))
               .agg(_last_model(day).alias("model"), (F.max(failure_flag("failure")) == 1)
-                   .alias("failed"), *[_last(day, numeric_value(c)).alias(c) for c in attributes])
+                   .alias("failed"), *[_last(day, finite_number(c)).alias(c) for c in attributes])
               .where("model IS NOT NULL"))
     readings = (
         drives.select("model", "serial_number", "failed", F.explode(F.array(*[

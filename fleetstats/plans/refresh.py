@@ -36,12 +36,16 @@ def refresh_from_landing(spark: SparkSession, landed: DataFrame, facts_path: str
     An unreadable archive fails the job by name and leaves facts and tables
     as they were. Returns the archives of this run.
     """
-    out_dir = out_dir.rstrip("/")
     taken = ingest_new_archives(spark, landed, facts_path, ledger_path, root, years, quarters)
-    latest = (read_ledger(spark, ledger_path).where("status = 'done'")
-              .agg(F.max("run_id")).first()[0])
+    publish_latest(spark, facts_path, read_ledger(spark, ledger_path), out_dir)
+    return taken
+
+
+def publish_latest(spark: SparkSession, facts_path: str, ledger: DataFrame, out_dir: str) -> None:
+    """Publish the summaries unless they reflect the last finished run already."""
+    out_dir = out_dir.rstrip("/")
+    latest = ledger.where("status = 'done'").agg(F.max("run_id")).first()[0]
     if latest is not None and latest != _published_run(spark, out_dir):
         run_fleet_summaries(spark, read_facts(spark, facts_path, every_column=False), out_dir)
         spark.createDataFrame([(latest,)], "run_id long").coalesce(1).write.mode(
             "overwrite").parquet(f"{out_dir}/{PUBLISHED_RUN}")
-    return taken

@@ -8,13 +8,17 @@ tables as Parquet (``drive_days``, ``archive_members``, ``landed_archives``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetstats.operators import (
     audits,
     cleaning,
+    drive_history,
     failure_risk,
     fleet_health,
     ledger,
+    rate_shifts,
+    smart_quantiles,
     summaries,
 )
 from fleetstats.plans import validate
@@ -225,3 +229,42 @@ def run_drive_survival_by_age(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_failure_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk of failing within 30 days for every drive still reporting."""
     return failure_risk.failure_risk_scores(drive_days(spark, tables_dir))
+
+
+def slot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service log of drives put into and taken out of pod slots."""
+    return read_table(spark, tables_dir, "slot_changes")
+
+
+def run_slot_succession(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drive that followed each drive in its pod slot, and how long the slot was empty."""
+    return drive_history.slot_succession(slot_changes(spark, tables_dir))
+
+
+def run_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each drive's unbroken reporting spans and the days it missed between them."""
+    return drive_history.reporting_gaps(drive_days(spark, tables_dir))
+
+
+def run_fleet_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drives that stopped reporting: failed, taken out, or silent and to be looked for."""
+    return drive_history.fleet_departures(drive_days(spark, tables_dir),
+                                          slot_changes(spark, tables_dir))
+
+
+def run_spare_drives_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures to expect within a year per model, from the drives in service and their ages."""
+    return drive_history.spare_drives_forecast(drive_days(spark, tables_dir))
+
+
+def run_failure_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of a steady failure rate per brand."""
+    return rate_shifts.failure_rate_shifts(drive_days(spark, tables_dir))
+
+
+def run_smart_quantiles_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and extreme SMART readings per model and year, from stored daily sketches."""
+    folder = new_work_dir(spark, "smart-sketches")
+    smart_quantiles.daily_smart_sketches(drive_days(spark, tables_dir)).write.parquet(folder)
+    return smart_quantiles.quantiles_from_sketches(
+        spark.read.parquet(folder), F.year("date").alias("year"))

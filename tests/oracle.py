@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("drive_days", "archive_members", "landed_archives", "ingest_ledger")
+TABLES = ("drive_days", "archive_members", "landed_archives", "ingest_ledger", "slot_changes")
 
 LIBRARY = Path(__file__).resolve().parents[1] / "fleetstats"
 
