@@ -10,23 +10,28 @@ schema of the tool.
 from __future__ import annotations
 
 import json
+import math
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstats.llm.components import connected_components
 from fleetstats.llm.tables import saved
 from fleetstats.session import ship_package
 
 CALLS = "array<struct<id:string,name:string,arguments:string>>"
 KEY = ["conv_id", "call_id"]
+#: Linked calls that one task orders at a time.
+TASK_CALLS = 20_000
 TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
 def _is_type(value: object, name: str) -> bool:
     if name in ("integer", "number"):
         number = isinstance(value, (int, float)) and not isinstance(value, bool)
-        return number and (name == "number" or value == int(value))
+        return number and (name == "number" or value == value // 1)
     return isinstance(value, TYPES.get(name, object))
 
 
@@ -62,53 +67,90 @@ def schema_error(value: object, schema: dict, at: str = "arguments") -> str | No
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no spaces, so that equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces, so that equal values give equal text.
+
+    Half of a surrogate pair is no character and stays an escape.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _number(text: str) -> float:
+    value = float(text)
+    if math.isinf(value) or math.isnan(value):
+        raise ValueError(f"{text} is no finite number")
+    return value
+
+
+def checked_arguments(name: str, text: str | None, schemas: dict[str, dict]) -> tuple[str, str | None]:
+    """The arguments of a call as canonical JSON, and what is wrong with them.
+
+    Text that cannot be read as JSON with finite numbers becomes a JSON string.
+    """
+    try:
+        value = json.loads(text or "null", parse_float=_number, parse_constant=_number)
+        error = schema_error(value, schemas[name]) if name in schemas else f"unknown tool {name}"
+        return canonical(value), error
+    except ValueError:
+        return canonical(text), "arguments are not JSON"
+    except RecursionError:
+        return canonical(text), "arguments are nested too deeply"
 
 
 def _checked(schemas: dict[str, dict]) -> Column:
     @F.pandas_udf("arguments string, error string")
     def check(names: pd.Series, arguments: pd.Series) -> pd.DataFrame:
-        rows = []
-        for name, text in zip(names, arguments):
-            try:
-                value = json.loads(text or "null")
-            except ValueError:
-                rows.append((canonical(text), "arguments are not JSON"))
-                continue
-            error = (schema_error(value, schemas[name]) if name in schemas
-                     else f"unknown tool {name}")
-            rows.append((canonical(value), error))
+        rows = [checked_arguments(n, a, schemas) for n, a in zip(names, arguments)]
         return pd.DataFrame(rows, columns=["arguments", "error"])
 
     return check("name", "arguments")
 
 
+def _places(calls: pd.DataFrame) -> pd.DataFrame:
+    """Places of calls that come with all that they need, by following the needs."""
+    rows = {(r.conv_id, r.call_id): r for r in calls.itertuples(index=False)}
+    left = {key: len(r.needs) for key, r in rows.items()}
+    users: dict[tuple, list[tuple]] = {}
+    for key, r in rows.items():
+        for need in r.needs:
+            users.setdefault((r.conv_id, need), []).append(key)
+    at = {key: (-1 if pd.isna(r.turn) else r.turn, 0) for key, r in rows.items()}
+    ready = [key for key, n in left.items() if n == 0]
+    for key in ready:
+        turn, step = at[key]
+        for user in users.get(key, ()):
+            at[user] = max(at[user], (turn, step + 1))
+            left[user] -= 1
+            if left[user] == 0:
+                ready.append(user)
+    return pd.DataFrame({"conv_id": [k[0] for k in ready], "call_id": [k[1] for k in ready],
+                         "turn": pd.array([None if at[k][0] < 0 else at[k][0] for k in ready], "Int64"),
+                         "step": [at[k][1] for k in ready]})
+
+
 def order_calls(calls: DataFrame) -> DataFrame:
     """Give every call a place ``at`` (turn, step) after the calls it needs.
 
-    ``calls`` has ``conv_id``, ``call_id``, ``turn`` and ``needs``, an array of
-    ids. A call goes to its own turn or, when it needs a later one, to that
-    one's. Calls in a circle and calls that need an unknown id get no place.
-    Each step places the calls for which all is ready, so there are as many
-    steps as calls in the longest chain.
+    ``calls`` has ``conv_id``, ``call_id``, ``turn`` (0 or more, or null) and
+    ``needs``, an array of ids. A call goes to its own turn or, when it needs a
+    later one, to that one's. Calls in a circle and calls that need an unknown
+    id get no place. Only calls that are linked by needs go to the same task, so
+    a long chat is spread over many.
     """
-    own = F.struct(F.col("turn").cast("long").alias("turn"), F.lit(0).alias("step"))
-    needs = saved(calls.where(F.size("needs") > 0).select(
-        *KEY, own.alias("own"), F.size("needs").alias("wanted"), F.explode("needs").alias("need")))
-    placed = saved(calls.where(F.size("needs") == 0).select(*KEY, own.alias("at")))
-    fresh = placed
-    while not fresh.isEmpty():
-        done = placed.select("conv_id", F.col("call_id").alias("need"), "at")
-        ready = needs.join(done, ["conv_id", "need"]).groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("found"), F.first("wanted").alias("wanted"),
-            F.first("own").alias("own"),
-            F.max(F.struct(F.col("at.turn").alias("turn"), (F.col("at.step") + 1).alias("step"))
-                  ).alias("after")).where("found = wanted")
-        fresh = saved(ready.select(*KEY, F.greatest("own", "after").alias("at"))
-                      .join(placed, KEY, "left_anti"))
-        placed = placed.unionByName(fresh)
-    return placed
+    node = F.xxhash64(*KEY)
+    needs = calls.select(node.alias("a"), "conv_id", F.explode("needs").alias("call_id")).select(
+        "a", node.alias("b"))
+    groups = saved(connected_components(needs).withColumnRenamed("node", "__node"))
+    own = F.struct(F.col("turn").cast("long").alias("turn"), F.lit(0).cast("long").alias("step"))
+    rows = calls.join(groups, node == F.col("__node"), "left")
+    alone = rows.where("root IS NULL AND size(needs) = 0").select(*KEY, own.alias("at"))
+    linked = saved(rows.where("root IS NOT NULL").select(*KEY, "turn", "needs", "root"))
+    tasks = linked.count() // TASK_CALLS + 1
+    kind = calls.schema["conv_id"].dataType.simpleString()
+    placed = (linked.groupBy(F.pmod("root", F.lit(tasks)).alias("task"))
+              .applyInPandas(_places, f"conv_id {kind}, call_id string, turn long, step long")
+              .select(*KEY, F.struct("turn", "step").alias("at")))
+    return alone.unionByName(placed)
 
 
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -123,6 +165,7 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     order is the order of the chat, ``role``, ``call_id``, ``message`` and
     ``problem``. A call and its result are messages of their own. ``problem``
     is null for a message that can be used and otherwise says what is wrong:
+    ``tool_calls`` that are no such array (the message keeps its text),
     arguments that break the schema, a call without a result, a result
     without a call, an identifier used again (its first call and result, by
     turn and place, are linked), or needs that cannot be met. Such rows are
@@ -135,7 +178,7 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = messages.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), "role", text.alias("text"),
-        F.from_json("tool_calls", CALLS).alias("calls"), "tool_call_id")
+        F.from_json("tool_calls", CALLS).alias("calls"), "tool_calls", "tool_call_id")
     first = F.row_number().over(Window.partitionBy(*KEY).orderBy("turn", "place", "name", "arguments"))
     calls = saved(
         rows.select("conv_id", "turn", F.posexplode("calls").alias("place", "call"))
@@ -158,10 +201,11 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
     plain = rows.where("role IS NULL OR role <> 'tool'").where(
-        "text <> '' OR calls IS NULL").select(
+        "text <> '' OR calls IS NULL OR size(calls) = 0").select(
         "conv_id", "turn", F.lit(-1).alias("step"), "role", F.lit(None).cast("string").alias("call_id"),
         message("", F.col("text").alias("content"), F.col("role")).alias("message"),
-        F.lit(None).cast("string").alias("problem"))
+        F.when(F.col("calls").isNull() & (F.trim("tool_calls") != ""), "calls are not a list of calls")
+        .alias("problem"))
     call_text = F.concat(
         F.lit('{"arguments":'), F.col("checked.arguments"), F.lit(","),
         F.substring(F.to_json(F.struct(F.col("call_id").alias("id"), "name",

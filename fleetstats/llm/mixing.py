@@ -157,12 +157,13 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The rows that the mix takes, with ``taken_words`` beside their columns.
 
     A row is to be used as often as its taken words hold its text; the last
-    time may be in part. Rows that repeat an id and its text count as one.
+    time may be in part. Rows that repeat an id and its text count as one. A
+    column ``taken_words`` of an earlier mix is replaced.
     """
     mixed = mix_sources(docs, id_col, text_col, source_col).groupBy("doc_id", "text_hash").agg(
         F.max("taken").alias("taken_words")).where("taken_words > 0").select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), "taken_words")
-    return docs.join(mixed, F.col(id_col).eqNullSafe(F.col("__id"))
+    return docs.drop("taken_words").join(mixed, F.col(id_col).eqNullSafe(F.col("__id"))
                      & (F.xxhash64(full_text(text_col)) == F.col("__hash"))).drop("__id", "__hash")
 
 

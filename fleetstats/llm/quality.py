@@ -93,9 +93,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     # The sample is bounded by its size parameter, so it is small enough to broadcast.
     sample = F.broadcast(bounded_sample(known, "label", "__id", sample_docs))
     text = full_text(text_col)
-    rows = (docs.join(sample, F.col(id_col) == F.col("__id"))
-            .where(F.octet_length(text) <= longest_bytes)
-            .select("label", text.alias("text"),
+    rows = (docs.select(F.col(id_col).alias("__doc"), text.alias("text"))
+            .join(sample, F.col("__doc") == F.col("__id"))
+            .where(F.octet_length("text") <= longest_bytes)
+            .select("label", "text",
                     (F.pmod(F.xxhash64(F.lit("half"), "__id"), F.lit(2)) == 0).alias("first"))
             .toPandas())
     rows = rows[rows["text"] != ""].sort_values("text", kind="stable")

@@ -1,17 +1,20 @@
 """Web archives packed in ZIP files: writing WARC records and reading them back.
 
 Every record is compressed by itself and the package stores the WARC member as
-it is, beside a CDX index with the place and length of each record in it. A
-reader therefore needs the end of the file (the central directory, in its ZIP64 form for large packages), the index
-and the ranges of the records it wants, and extracts nothing. Payloads that
+it is, beside a CDXJ index with the place and length of each record in it. A
+reader therefore needs the end of the file (the central directory, in its ZIP64
+form for large packages), the index and the ranges of the records it wants, and
+extracts nothing. Packages of other writers are read the same way. Payloads that
 repeat are written once; later records only refer to the first one.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -21,7 +24,7 @@ from typing import BinaryIO
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstats.llm.tables import saved
@@ -61,6 +64,13 @@ def record_bytes(url: str, page: str, payload: bytes, digest: str, refers_to: st
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
 
+def index_key(url: str) -> str:
+    """The URL as an index sorts it: host parts from the last to the first, then the path."""
+    match = re.match(r"[a-z]+://(?:www\.)?([^/?#]*)([^#]*)", url.lower())
+    host, path = match.groups() if match else ("", url)
+    return re.sub(r"\s", "%20", ",".join(reversed(host.split("."))) + ")" + (path or "/"))
+
+
 class PackageWriter:
     """Writes one ZIP package front to back, keeping only the index in memory."""
 
@@ -89,15 +99,19 @@ class PackageWriter:
         self.put(struct.pack("<4sLQQ", b"PK\7\x08", checksum, size, size))
 
     def record(self, key: str, data: bytes) -> None:
+        """Add a record, listed in the index by its URL."""
         data = gzip.compress(data, 5, mtime=0)
-        self.index.append({"key": key, "length": len(data), "offset": self.members[0][3]})
+        self.index.append((index_key(key), {
+            "url": key, "length": str(len(data)), "offset": str(self.members[0][3]),
+            "filename": WARC_MEMBER.rsplit("/", 1)[-1]}))
         self.add(data)
 
     def close(self) -> None:
         self.end()
         self.begin(INDEX_MEMBER)
-        for entry in self.index:
-            self.add(json.dumps(entry).encode() + b"\n")
+        date = re.sub("[^0-9]", "", RECORD_DATE)
+        for key, entry in sorted(self.index, key=lambda e: e[0]):
+            self.add(f"{key} {date} {json.dumps(entry)}\n".encode())
         self.end()
         start = self.at
         for name, offset, checksum, size in self.members:
@@ -157,18 +171,55 @@ def read_directory(source: BinaryIO) -> dict[str, Member]:
     return members
 
 
+def _places(source: BinaryIO, members: dict[str, Member]) -> Iterator[tuple[int, int]]:
+    """Where the records lie in the file and how long they are, by the stored indexes."""
+    warcs = {name.rsplit("/", 1)[-1]: m for name, m in members.items()
+             if name.endswith((".warc", ".warc.gz"))}
+    for name, index in members.items():
+        if name.endswith((".cdx", ".cdxj")):
+            source.seek(index.offset)
+            for line in source.read(index.size).splitlines():
+                # Key and time stand before the fields; a header line has none.
+                _, brace, fields = line.partition(b"{")
+                if brace and not line.startswith(b"!"):
+                    entry = json.loads(brace + fields)
+                    file = warcs.get(entry.get("filename", "").rsplit("/", 1)[-1]) or next(iter(warcs.values()))
+                    yield file.offset + int(entry["offset"]), int(entry["length"])
+
+
 def read_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and payload of each record that the package's index lists."""
-    members = read_directory(source)
-    warc, index = members[WARC_MEMBER], members[INDEX_MEMBER]
-    source.seek(index.offset)
-    for line in source.read(index.size).splitlines():
-        entry = json.loads(line)
-        source.seek(warc.offset + entry["offset"])
-        record = gzip.decompress(source.read(entry["length"]))
-        head, _, payload = record.partition(b"\r\n\r\n")
-        fields = dict(h.split(": ", 1) for h in head.decode().split("\r\n")[1:])
-        yield fields, payload[:int(fields["Content-Length"])]
+    """Headers and content of each record that an index of the package lists, in file order.
+
+    Archives and indexes are found in the ZIP directory by the ends of their names.
+    """
+    for offset, length in sorted(set(_places(source, read_directory(source)))):
+        source.seek(offset)
+        record = source.read(length)
+        record = gzip.decompress(record) if record.startswith(b"\x1f\x8b") else record
+        head, _, content = record.partition(b"\r\n\r\n")
+        fields = dict(h.split(": ", 1) for h in head.decode("utf-8", "replace").split("\r\n")[1:])
+        yield fields, content[:int(fields["Content-Length"])]
+
+
+def described_record(fields: dict[str, str], content: bytes) -> tuple:
+    """Page, url, type, payload length, digest, page referred to and payload of a record.
+
+    A record of an HTTP response holds its payload after the HTTP headers. Digests
+    are given in hexadecimal, whether the record has them so or in base 32. Only
+    payloads stored without HTTP are checked, as writers differ on encoded ones.
+    """
+    http = fields.get("Content-Type", "").startswith("application/http")
+    payload = content.partition(b"\r\n\r\n")[2] if http else content
+    refers_to = fields.get("WARC-Refers-To")
+    found = hashlib.sha1(payload).hexdigest()
+    digest = fields.get("WARC-Payload-Digest", found).removeprefix("sha1:")
+    if len(digest) == 32:
+        digest = base64.b32decode(digest).hex()
+    if fields["WARC-Type"] != "revisit" and not http and digest != found:
+        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
+    return (_page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"],
+            int(fields.get("WARC-Payload-Length", len(payload))), digest,
+            refers_to and _page(refers_to), payload)
 
 
 def link_revisits(pages: DataFrame, id_col: str, payload: Column, least_bytes: int) -> DataFrame:
@@ -185,7 +236,7 @@ def link_revisits(pages: DataFrame, id_col: str, payload: Column, least_bytes: i
         F.max("page_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
     return keys.join(first, ["digest", "bytes"]).where("page_id <> first").select(
         F.col("page_id").alias("__page"), F.col("digest").alias("__digest"),
-        F.col("bytes").alias("__bytes"), F.col("first").alias("refers_to"))
+        F.col("bytes").alias("__bytes"), F.col("first").alias("__refers_to"))
 
 
 def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -206,7 +257,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             & (F.octet_length(payload) == F.col("__bytes")))
     rows = pages.join(revisits, same, "left").select(
         F.col(id_col).cast("string").alias("page"), F.coalesce(url_col, F.lit("")).alias("url"),
-        payload.alias("payload"), F.col("refers_to").cast("string").alias("refers_to"))
+        payload.alias("payload"), F.col("__refers_to").cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.wacz"
@@ -218,9 +269,9 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             for page, url, data, refers_to in batch.itertuples(index=False):
                 data = bytes(data)
                 # A page without an id is named by the empty text.
-                writer.record(page or "", record_bytes(
-                    url.replace("\r", "%0D").replace("\n", "%0A"), page or "", data,
-                    hashlib.sha1(data).hexdigest(), refers_to))
+                url = url.replace("\r", "%0D").replace("\n", "%0A")
+                writer.record(url, record_bytes(url, page or "", data, hashlib.sha1(data).hexdigest(),
+                                                refers_to))
         if writer is not None:
             writer.close()
             out.close()
@@ -245,15 +296,12 @@ def read_packages(packages: DataFrame) -> DataFrame:
             for path in batch["path"]:
                 with _open(path, "rb") as source:
                     rows, size = [], 0
-                    for head, payload in read_records(source):
-                        refers_to = head.get("WARC-Refers-To")
-                        digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-                        if refers_to is None and hashlib.sha1(payload).hexdigest() != digest:
-                            raise ValueError(f"{path}: damaged record {head['WARC-Record-ID']}")
-                        rows.append((_page(head["WARC-Record-ID"]), head["WARC-Target-URI"],
-                                     head["WARC-Type"], int(head["WARC-Payload-Length"]), digest,
-                                     refers_to and _page(refers_to), payload))
-                        size += len(payload)
+                    for fields, content in read_records(source):
+                        try:
+                            rows.append(described_record(fields, content))
+                        except ValueError as exc:
+                            raise ValueError(f"{path}: {exc}") from exc
+                        size += len(content)
                         if size > 8 << 20:
                             yield pd.DataFrame(rows, columns=columns)
                             rows, size = [], 0
@@ -264,11 +312,13 @@ def read_packages(packages: DataFrame) -> DataFrame:
               " payload_digest string, refers_to string, payload binary")
     columns = [c.split()[0] for c in schema.split(",")]
     # One package a task: the paths are few and each stands for much data.
-    return packages.select("path").repartition("path").mapInPandas(read, schema)
+    numbered = saved(packages.select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("task")))
+    return (numbered.repartitionById(max(1, numbered.count()), "task").select("path")
+            .mapInPandas(read, schema))
 
 
 def _page(record_id: str) -> str | None:
-    return record_id.removeprefix("<urn:page:").removesuffix(">") or None
+    return record_id.removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Licenses, languages, quality, personal data, mixing, chats and archives."""
 
+import base64
+import gzip
+import hashlib
 import io
 import json
 import random
@@ -217,6 +220,83 @@ def test_chats(spark):
         assert r["message"] == chat.canonical(json.loads(r["message"]))
 
 
+def test_chats_of_any_content_give_a_row(spark):
+    schemas = {"f": {"type": "object", "properties": {"x": {"type": "integer"}}}}
+
+    def calls(*arguments):
+        return "[" + ",".join(f'{{"id":"{k}","name":"f","arguments":{a}}}' for k, a in enumerate(arguments)) + "]"
+
+    # Invented turns: numbers without a finite value, deep nesting, half a character, broken calls.
+    rows = [(1, 0, "assistant", None, calls('{"x":1e999}', '{"x":NaN}', '{"x":2.0}', '{"y":"\\ud800"}'), None),
+            (2, 0, "assistant", "text", '[{"id": "a", "name"', None), (3, 0, "assistant", None, "[]", None),
+            (4, 0, "assistant", None, "7", None), (5, 0, "assistant", "kept", "", None)]
+    messages = spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string")
+    found = {(r["conv_id"], r["call_id"]): r["problem"] for r in chat.format_chats(messages, schemas).collect()}
+    bad = "calls are not a list of calls"
+    assert {k: v for k, v in found.items() if k[0] > 1} == {
+        (2, None): bad, (3, None): None, (4, None): bad, (5, None): None}
+    assert {k[1] for k in found if k[0] == 1} == {"0", "1", "2", "3"} and found[1, "2"] == "no result"
+    for text in ('{"x":1e999}', '{"x":-Infinity}', '{"x":NaN}'):
+        assert chat.checked_arguments("f", text, schemas)[1] == "arguments are not JSON"
+    deep = "[" * 100_000 + "]" * 100_000
+    assert chat.checked_arguments("f", deep, schemas) == (json.dumps(deep), "arguments are nested too deeply")
+    assert chat.checked_arguments("f", '{"y":"\\ud800é"}', schemas) == ('{"y":"\\ud800é"}', None)
+
+
+def test_calls_are_ordered_like_by_plain_recursion(spark):
+    rng = random.Random(8)
+    calls = [(1, str(i), i // 3, [] if i == 0 else [str(i - 1)]) for i in range(300)]  # one long chain
+    calls += [(2, str(i), rng.randrange(5), [str(rng.randrange(45)) for _ in range(rng.randrange(3))])
+              for i in range(40)]
+    calls = [(c, i, t, sorted(set(n))) for c, i, t, n in calls]
+    known = {(c, i): (t, n) for c, i, t, n in calls}
+
+    def place(key, above=()):
+        if key not in known or key in above:
+            return None
+        turn, needs = known[key]
+        found = [place((key[0], n), (*above, key)) for n in needs]
+        return None if None in found else max([(turn, 0), *((t, s + 1) for t, s in found)])
+
+    got = {(r["conv_id"], r["call_id"]): tuple(r["at"]) for r in chat.order_calls(spark.createDataFrame(
+        calls, "conv_id long, call_id string, turn long, needs array<string>")).collect()}
+    assert got == {key: place(key) for key in known if place(key) is not None}
+
+
+def test_package_of_another_writer(spark, scratch_dir):
+    body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>page</p>"
+    digest = base64.b32encode(hashlib.sha1(b"<p>page</p>").digest()).decode()
+    record = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.b/\r\n"
+              f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Type: application/http; msgtype=response\r\n"
+              f"Content-Length: {len(body)}\r\n\r\n").encode() + body + b"\r\n\r\n"
+    packed = gzip.compress(record)
+    line = {"url": "http://a.b/", "offset": "3", "length": str(len(packed)), "filename": "crawl.warc.gz"}
+    for name in ("one", "two"):
+        with zipfile.ZipFile(f"{scratch_dir}/{name}.wacz", "w") as archive:
+            archive.writestr("archive/crawl.warc.gz", b"xxx" + packed)
+            archive.writestr("indexes/all.cdx", f"!meta {{}}\nb,a)/ 20240101000000 {json.dumps(line)}\n")
+            archive.writestr("pages/pages.jsonl", "{}", zipfile.ZIP_DEFLATED)
+    paths = spark.createDataFrame([(f"{scratch_dir}/{n}.wacz",) for n in ("one", "two")], "path string")
+    records = warc.read_packages(paths)
+    assert records.rdd.getNumPartitions() == 2
+    assert {tuple(r) for r in records.collect()} == {
+        ("urn:uuid:1", "http://a.b/", "response", 11, hashlib.sha1(b"<p>page</p>").hexdigest(), None,
+         b"<p>page</p>")}
+
+
+def test_columns_with_names_of_the_operators(spark, scratch_dir):
+    rows = [(i, f"word {i} " * 30, "s", "x", "x", "x") for i in range(8)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, label string, refers_to string, taken_words string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    assert 0 < quality.learn_quality(docs, labels).score("word") < 1
+    pages = docs.selectExpr("doc_id AS page_id", "source AS url", "repeat('x', 2000) AS html", "refers_to")
+    assert warc.read_packages(warc.write_packages(pages, scratch_dir)).where("refers_to = '7'").count() == 7
+    taken = mixing.take_mix(docs)
+    assert sorted(taken.columns) == sorted(docs.columns) and dict(taken.dtypes)["taken_words"] == "bigint"
+
+
 def test_package_is_a_readable_zip_with_ranges():
     out = io.BytesIO()
     writer = warc.PackageWriter(out)
