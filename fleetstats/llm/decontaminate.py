@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -98,6 +99,21 @@ def passage_spans(size: int, length: int, excerpt: int) -> list[tuple[int, int]]
     return sorted(spans)
 
 
+def between_spaces(codes: np.ndarray) -> str:
+    """Plain code points as text that starts and ends with a space."""
+    return f" {codes.astype(np.uint32).tobytes().decode('utf-32-le', 'replace')} "
+
+
+def automaton_of(words: dict[str, list[int]]) -> ahocorasick.Automaton:
+    """Finds all the given texts at once."""
+    automaton = ahocorasick.Automaton()
+    for text, ids in words.items():
+        automaton.add_word(text, ids)
+    if words:
+        automaton.make_automaton()
+    return automaton
+
+
 @dataclass
 class PassageIndex:
     """The q-grams of some benchmark passages and the bounds of each."""
@@ -109,13 +125,18 @@ class PassageIndex:
     hashes: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    #: Items too short for a q-gram, by their plain text between spaces.
+    short: ahocorasick.Automaton
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], edit_share: float, length: int,
               excerpt: int) -> PassageIndex:
         item, passages, edits, least, grams = [], [], [], [], []
+        short: dict[str, list[int]] = {}
         for item_id, text in items:
             codes = plain(text)
+            if 0 < len(codes) < Q:
+                short.setdefault(between_spaces(codes), []).append(item_id)
             for start, end in passage_spans(len(codes), length, excerpt):
                 part = codes[start:end]
                 m = len(part)
@@ -131,7 +152,8 @@ class PassageIndex:
         table = np.concatenate(grams, axis=1) if grams else np.empty((3, 0), np.uint64)
         table = table[:, np.argsort(table[0], kind="stable")]
         return cls(np.array(item), passages, np.array(edits, np.int64), np.array(least, np.int64),
-                   table[0], table[1].astype(np.int64), table[2].astype(np.int64))
+                   table[0], table[1].astype(np.int64), table[2].astype(np.int64),
+                   automaton_of(short))
 
     def filter(self) -> np.ndarray:
         """A table by hash prefix that tells most foreign q-grams at once."""
@@ -154,17 +176,23 @@ class PassageIndex:
         return int(self.least.min()), max(map(len, self.passages)) + int(self.edits.max())
 
     def find(self, text: str, known: np.ndarray) -> list[int]:
-        """Sorted ids of the items that have a passage in the text."""
+        """Sorted ids of the items that have a passage in the text, or are in it as a whole."""
         codes = plain(text)
+        whole = {i for _, ids in self.short.iter(between_spaces(codes)) for i in ids} if len(
+            self.short) else set()
+        return sorted(whole.union(self.passages_in(codes, known)))
+
+    def passages_in(self, codes: np.ndarray, known: np.ndarray) -> set[int]:
+        """Ids of the items that have a passage of q-grams in the text."""
         hashes = qgram_hashes(codes)
         at = np.flatnonzero(known.take((hashes >> np.uint64(64 - FILTER_BITS)).view(np.int64)))
         if not self.crowded(at):
-            return []
+            return set()
         first = np.searchsorted(self.hashes, hashes[at], "left")
         times = np.searchsorted(self.hashes, hashes[at], "right") - first
         at, first, times = at[times > 0], first[times > 0], times[times > 0]
         if not self.crowded(at):
-            return []
+            return set()
         entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
         owner, place = self.owner[entry], self.place[entry]
         diagonal = np.repeat(at, times) - place
@@ -192,7 +220,7 @@ class PassageIndex:
                     if self.confirm(codes, which, diag):
                         found.add(int(self.item[which]))
                         break
-        return sorted(found)
+        return found
 
     def confirm(self, codes: np.ndarray, which: int, diagonal: int) -> bool:
         budget = int(self.edits[which])
@@ -239,11 +267,11 @@ def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "
     more characters of an item counts, wherever it starts, and a shorter item
     counts as a whole. A passage may differ by ``edit_share`` of its
     characters; case, punctuation and spacing never count. Items of fewer than 12 letters
-    and digits are too short to identify and are not looked for. Null and
-    empty texts hold no item, and a null or empty item is in no text.
+    and digits are found as whole words without any edit. Null and empty texts
+    hold no item, and an item without a letter or digit is in no text.
 
-    The benchmark is sent to the tasks in blocks of a fixed size, each with an
-    index of its own, so its size is bounded by no machine's memory.
+    The benchmark passes through the driver and every task holds its index, about
+    50 bytes a character, so it must be small beside the documents.
     """
     spark = benchmark.sparkSession
     ship_package(spark)

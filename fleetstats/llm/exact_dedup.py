@@ -2,9 +2,9 @@
 
 Every text is reduced to its SHA-256 digest, its length and an independent
 MD5 digest. Each input partition sorts its digests into a run and folds
-copies together. Neighbouring runs are then merged ``fan_in`` at a time, and
-after ``rounds`` rounds all that is left are merged into one sorted list, cut
-into ranges of digests that no single task has to hold. Every entry carries
+copies together. Neighbouring runs are then merged ``fan_in`` at a time, round
+by round, until one sorted list is left. Runs are cut into ranges of digests
+that no single task has to hold. Every entry carries
 the row that stays and the number of copies below it, so a text with any
 number of copies crosses each shuffle once per run, never once per row.
 Entries are merged only when length and second digest agree too.
@@ -21,8 +21,7 @@ from fleetstats.sources.tables import read_table
 TEXT_KEY = ["digest", "second_digest", "n_bytes"]
 
 
-def merge_runs(digests: DataFrame, keep: str = "smallest", fan_in: int = 8,
-               rounds: int = 2) -> DataFrame:
+def merge_runs(digests: DataFrame, keep: str = "smallest", fan_in: int = 8) -> DataFrame:
     """One row per distinct text: its key, the row that stays and the copies.
 
     ``digests`` has the columns of ``TEXT_KEY``, ``doc_id`` and ``row``, a
@@ -38,17 +37,18 @@ def merge_runs(digests: DataFrame, keep: str = "smallest", fan_in: int = 8,
         F.spark_partition_id().alias("run"), *TEXT_KEY,
         F.struct(has_id.alias("rank"), "doc_id", "row").alias("stays"),
         F.lit(1).cast("long").alias("copies"))
-    for level in range(1, rounds + 1):
-        runs = runs.groupBy(
-            F.floor(F.col("run") / fan_in).alias("run") if level < rounds
-            else F.lit(0).alias("run"), *TEXT_KEY,
-        ).agg(best("stays").alias("stays"), F.sum("copies").alias("copies"))
+    left = (runs.agg(F.max("run")).first()[0] or 0) + 1
+    merged = False
+    while left > 1 or not merged:
+        runs = runs.groupBy(F.floor(F.col("run") / fan_in).alias("run"), *TEXT_KEY).agg(
+            best("stays").alias("stays"), F.sum("copies").alias("copies"))
+        left, merged = -(-left // fan_in), True
     return runs.select(*TEXT_KEY, F.col("stays.doc_id").alias("keep_id"),
                        F.col("stays.row").alias("keep_row"), F.col("copies").alias("group_size"))
 
 
 def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      keep: str = "smallest", fan_in: int = 8, rounds: int = 2) -> DataFrame:
+                      keep: str = "smallest", fan_in: int = 8) -> DataFrame:
     """Tell for every row which row of the same text stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the id of the row
@@ -67,7 +67,7 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.monotonically_increasing_id().alias("row")))
     # Stored groups are dealt anew for the join, so Spark can split the rows of
     # a text with very many copies over several tasks.
-    groups = saved(merge_runs(digests, keep, fan_in, rounds))
+    groups = saved(merge_runs(digests, keep, fan_in))
     return digests.join(groups, TEXT_KEY).select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
