@@ -37,6 +37,8 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Counters of the table that tells common shingles from rare ones, and the rows it is sent in.
 COUNTERS, CHUNKS = 1 << 22, 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: 64-bit words of the table that tells wanted texts from most others.
+FILTER_WORDS = 1 << 17
 GROUPS = 64
 LEAF = 32
 #: Sets of one shingle that a tree holds at most on either side, and sets that a task takes at once.
@@ -58,7 +60,7 @@ def shingles(text: str, words: int) -> np.ndarray:
 
 
 def shingle_counters(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
-    """How many texts hold a shingle, summed over the shingles that share a counter.
+    """About how many texts hold a shingle, summed over the shingles that share a counter.
 
     Every task sends one table of fixed size, in chunks that are summed as they come.
     """
@@ -67,6 +69,8 @@ def shingle_counters(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
         for rows in batches:
             for text in rows["text"]:
                 np.add.at(table, shingles(text, words) & (COUNTERS - 1), 1)
+        # One byte a counter: what is that common in one task is common enough.
+        table = np.minimum(table, 255).astype(np.uint8)
         yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [
             part.tobytes() for part in np.split(table, CHUNKS)]})
 
@@ -74,7 +78,7 @@ def shingle_counters(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for rows in batches:
             for chunk, counts in rows.itertuples(index=False):
-                sums[chunk] = sums.get(chunk, np.int64(0)) + np.frombuffer(counts, np.int32)
+                sums[chunk] = sums.get(chunk, np.int64(0)) + np.frombuffer(counts, np.uint8)
         yield pd.DataFrame({"chunk": list(sums), "counts": [
             np.minimum(s, 2**31 - 1).astype(np.int32).tobytes() for s in sums.values()]})
 
@@ -124,6 +128,23 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def rows_with(docs: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of ``docs`` whose ``column`` is among the ``wanted`` values.
+
+    Most other rows are left out before the join moves any text, by a table of
+    one bit per hash. It has a fixed size, so it is safe to broadcast; with very
+    many values it only holds back fewer rows.
+    """
+    value = F.xxhash64(column)
+    places = {"__word": F.shiftrightunsigned(value, 6).bitwiseAND(FILTER_WORDS - 1),
+              "__bit": F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), 64) as int))")}
+    bits = wanted.withColumns(places).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
+    near = docs.withColumns(places).join(F.broadcast(bits), "__word").where(
+        F.col("__bits").bitwiseAND(F.col("__bit")) != 0)
+    # A semi join would be moved before the filter.
+    return near.drop(*places, "__bits").join(wanted.select(column).distinct(), column)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col: str, words: int,
              percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough.
@@ -137,8 +158,7 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col: str,
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = sets.join(nodes, "node").select("node", "n", "text_md5")
     text = full_text(text_col)
-    texts = (docs.select(F.md5(text).alias("text_md5"), text.alias("text"))
-             .join(wanted.select("text_md5"), "text_md5", "left_semi")
+    texts = (rows_with(docs.select(F.md5(text).alias("text_md5"), text.alias("text")), wanted, "text_md5")
              .groupBy("text_md5").agg(F.first("text").alias("text")))
     full = texts.join(wanted, "text_md5").select("node", "n", whole("text").alias("all"))
     both = _with_both(pairs, full, "n", "all")
