@@ -259,11 +259,14 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = saved(rows.where("n > 0").groupBy("digest").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("least_id"),
         *[F.first(c).alias(c) for c in ("n", "text_md5", "counts", "first")]))
-    tokens = sets.select("node", F.explode("first").alias("token"))
+    tokens = sets.select("node", F.col("n").cast("int").alias("n"), F.explode("first").alias("token"))
+    # Two sets that meet by chance mostly differ too much in size to be linked.
     shared = tokens.groupBy("token").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.min_by("node", F.xxhash64("token", "node")).alias("pivot")).where("members > 1")
-    members = saved(tokens.join(shared, "token"))
+        F.count(F.lit(1)).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"),
+        F.min_by("node", F.xxhash64("token", "node")).alias("pivot")).where(
+        (F.col("members") > 2) | (F.col("members") == 2) & (F.col("least") * 100 >= F.col("most") * percent)
+        ).drop("least", "most")
+    members = saved(tokens.drop("n").join(shared, "token"))
     near = _with_both(members.where("node <> pivot").select(
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(),
         sets, "n", "counts")
