@@ -11,7 +11,8 @@ Counts of unrelated long texts lie close together, so one tree over everything
 would skip little. The points are therefore divided first, by a property that
 holds for any linked pair: sorted by one common order, both have a shingle in
 common among the first few. Rare shingles come first in that order (by a table
-of counts of fixed size, which only affects speed), so strangers seldom meet.
+of counts of fixed size, which only affects speed), and only sets of about the
+same size meet at a shingle, so strangers seldom do.
 
 A group of near copies meets at many shingles. Each set is first compared with
 one pivot a shingle, which joins most of the group by a linear number of
@@ -20,6 +21,7 @@ pairs. The trees then look only for links between sets that are still apart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstats.llm.components import connected_components
-from fleetstats.llm.tables import full_text, saved
+from fleetstats.llm.tables import full_text, rows_with, saved
 from fleetstats.session import ship_package
 from fleetstats.sources.tables import read_table
 
@@ -37,8 +39,6 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Counters of the table that tells common shingles from rare ones, and the rows it is sent in.
 COUNTERS, CHUNKS = 1 << 22, 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: 64-bit words of the table that tells wanted texts from most others.
-FILTER_WORDS = 1 << 17
 GROUPS = 64
 LEAF = 32
 #: Sets of one shingle that a tree holds at most on either side, and sets that a task takes at once.
@@ -128,23 +128,6 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def rows_with(docs: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows of ``docs`` whose ``column`` is among the ``wanted`` values.
-
-    Most other rows are left out before the join moves any text, by a table of
-    one bit per hash. It has a fixed size, so it is safe to broadcast; with very
-    many values it only holds back fewer rows.
-    """
-    value = F.xxhash64(column)
-    places = {"__word": F.shiftrightunsigned(value, 6).bitwiseAND(FILTER_WORDS - 1),
-              "__bit": F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), 64) as int))")}
-    bits = wanted.withColumns(places).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
-    near = docs.withColumns(places).join(F.broadcast(bits), "__word").where(
-        F.col("__bits").bitwiseAND(F.col("__bit")) != 0)
-    # A semi join would be moved before the filter.
-    return near.drop(*places, "__bits").join(wanted.select(column).distinct(), column)
-
-
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text_col: str, words: int,
              percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough.
@@ -206,6 +189,26 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray,
     return (np.concatenate(left), np.concatenate(right)) if left else (root.at[:0], root.at[:0])
 
 
+def meeting_points(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``token`` values at which each ``node`` meets the sets that it may be linked with.
+
+    A token is a shingle and a class of set sizes. Linked sets are in the same
+    class or in neighbouring ones. A set waits in its own class with all its
+    first shingles and looks for larger partners in the next one, where fewer
+    are enough: two sets share at least 2 p / (100 + p) of the smaller one.
+    ``own`` tells the two cases apart.
+    """
+    # Slightly wider than the largest ratio, so that rounding parts no pair.
+    width = max(math.log(100 / percent) * 1.0001, 0.001)
+    size_class = F.floor(F.log("n") / width)
+    least_shared = F.ceil(F.col("n") * 2 * percent / (100 + percent) - 1e-6)
+    fewer = (F.col("n") - least_shared + 1).cast("int")
+    tokens = F.concat(F.transform("first", lambda t: F.xxhash64(t, size_class)),
+                      F.transform(F.slice("first", F.lit(1), fewer), lambda t: F.xxhash64(t, size_class + 1)))
+    return sets.select("node", F.size("first").alias("waits"), F.posexplode(tokens).alias("place", "token")
+                       ).select("node", "token", (F.col("place") < F.col("waits")).alias("own"))
+
+
 def pairs_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with a common first shingle and different labels that may be similar.
 
@@ -259,14 +262,12 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = saved(rows.where("n > 0").groupBy("digest").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("least_id"),
         *[F.first(c).alias(c) for c in ("n", "text_md5", "counts", "first")]))
-    tokens = sets.select("node", F.col("n").cast("int").alias("n"), F.explode("first").alias("token"))
-    # Two sets that meet by chance mostly differ too much in size to be linked.
+    tokens = meeting_points(sets, percent)
+    # Where all members come from the class of smaller sets, they have met there.
     shared = tokens.groupBy("token").agg(
-        F.count(F.lit(1)).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"),
-        F.min_by("node", F.xxhash64("token", "node")).alias("pivot")).where(
-        (F.col("members") > 2) | (F.col("members") == 2) & (F.col("least") * 100 >= F.col("most") * percent)
-        ).drop("least", "most")
-    members = saved(tokens.drop("n").join(shared, "token"))
+        F.count(F.lit(1)).alias("members"), F.max("own").alias("own"),
+        F.min_by("node", F.xxhash64("token", "node")).alias("pivot")).where("members > 1 and own").drop("own")
+    members = saved(tokens.drop("own").join(shared.hint("merge"), "token"))
     near = _with_both(members.where("node <> pivot").select(
         F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(),
         sets, "n", "counts")

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetstats.session import ensure_checkpoint_dir
 
+#: 64-bit words of the table that tells wanted rows from most others.
+FILTER_WORDS = 1 << 17
+#: Narrow rows (under 100 bytes) that a table may have to be sent to every task.
+FEW_ROWS = 500_000
+
 
 def full_text(text_col: str) -> Column:
     """The text of a row, a null counting as empty."""
@@ -23,6 +28,28 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def rows_with(docs: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of ``docs`` whose ``column`` is among the ``wanted`` values.
+
+    Most other rows are left out before the join moves any text, by a table of
+    one bit per hash. It has a fixed size, so it is safe to broadcast; with very
+    many values it only holds back fewer rows.
+    """
+    value = F.xxhash64(column)
+    places = {"__word": F.shiftrightunsigned(value, 6).bitwiseAND(FILTER_WORDS - 1),
+              "__bit": F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), 64) as int))")}
+    bits = wanted.withColumns(places).groupBy("__word").agg(F.bit_or("__bit").alias("__bits"))
+    near = docs.withColumns(places).join(F.broadcast(bits), "__word").where(
+        F.col("__bits").bitwiseAND(F.col("__bit")) != 0)
+    # A semi join would be moved before the filter.
+    return near.drop(*places, "__bits").join(wanted.select(column).distinct(), column)
+
+
+def sent_if_few(df: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for a broadcast if it has few; others are joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= FEW_ROWS else df
+
+
 def last_place(wanted: int, rows: int) -> int:
     """The signed 64-bit hash up to which ``wanted`` of ``rows`` hashes are expected."""
     return min(2**64, 2**64 * wanted // rows) - 2**63 - 1
