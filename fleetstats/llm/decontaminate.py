@@ -2,33 +2,38 @@
 
 A passage of m characters with at most k edits still shares m - q + 1 - k * q
 of its character q-grams with the original, all near one diagonal (place in
-the text less place in the passage). Shared q-grams are counted in overlapping
-bands of diagonals; only regions that reach the bound are aligned, within the
-same band, to confirm the edit distance. The filter loses no match.
+the text less place in the passage). Texts and passages are joined on their
+q-grams, which are counted in overlapping bands of diagonals; only regions that
+reach the bound are aligned, to confirm the edit distance. The filter loses no
+match.
+
+Most q-grams of a text are in no passage. A table of one bit per hash, of a
+fixed size, tells them from the others before the join, so little of the texts
+is moved. The benchmark itself stays a table that is read in parts.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cache, cached_property
+from collections.abc import Iterator
+from functools import cache
 
-import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstats.llm.tables import full_text
+from fleetstats.llm.tables import full_text, rows_with, saved, sent_if_small
 from fleetstats.session import ship_package
 from fleetstats.sources.tables import read_table
 
 Q = 12
 BASE = np.uint64(0x9E3779B97F4A7C15)
-FILTER_BITS = 22
+#: Bits of a hash that choose its place in the table of known q-grams: a 64-bit word, then a bit.
+WORD_BITS, BIT_BITS = 20, 6
 SPACE = 32
+#: Characters of a text whose regions are aligned together.
+PIECE = 20_000
 
 
 @cache
@@ -45,41 +50,62 @@ def plain(text: str) -> np.ndarray:
     return codes[:-1] if len(codes) and codes[-1] == SPACE else codes
 
 
+def between_spaces(codes: np.ndarray) -> np.ndarray:
+    """Plain code points with a space at both ends, so that every word has one on either side."""
+    return np.concatenate(([SPACE], codes, [SPACE])).astype(np.uint32)
+
+
+def as_text(codes: np.ndarray) -> str:
+    return codes.astype(np.uint32).tobytes().decode("utf-32-le", "replace")
+
+
+def as_codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+
+
 def qgram_hashes(codes: np.ndarray) -> np.ndarray:
     """A hash of every 12 consecutive code points, built from halves."""
     if len(codes) < Q:
         return np.empty(0, np.uint64)
-    with np.errstate(over="ignore"):
-        one = codes.astype(np.uint64) + np.uint64(1)
-        p1 = BASE
-        p2 = p1 * p1
-        p4 = p2 * p2
-        two = one[:-1] * p1 + one[1:]
-        four = two[:-2] * p2 + two[2:]
-        eight = four[:-4] * p4 + four[4:]
-        hashes = eight[:-4] * p4 + four[8:]
-        return hashes * BASE
-
-
-def edit_distance_within(region: np.ndarray, passage: np.ndarray, band: int, budget: int) -> bool:
-    """Whether the passage occurs in the region with at most ``budget`` edits.
-
-    ``region`` starts ``band`` places before the expected start. Places around
-    the passage are free, and cells further than ``band`` from the diagonal
-    are not visited.
+    one = codes.astype(np.uint64) + np.uint64(1)
+    p1 = BASE
+    p2 = np.array([p1]) * p1
+    p4 = p2 * p2
+    two = one[:-1] * p1 + one[1:]
+    four = two[:-2] * p2 + two[2:]
+    eight = four[:-4] * p4 + four[4:]
+    return (eight[:-4] * p4 + four[8:]) * BASE
+
+
+def word_hashes(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all spaces with ``length`` code points from there on, and the hash of each such run."""
+    at = np.flatnonzero(codes[:max(0, len(codes) - length + 1)] == SPACE)
+    hashes = np.full(len(at), length, np.uint64)
+    for k in range(length):
+        hashes = (hashes ^ codes[at + k]) * BASE
+        hashes ^= hashes >> np.uint64(29)
+    return at, hashes * BASE
+
+
+def occurs(codes: np.ndarray, passage: np.ndarray, low: int, high: int, budget: int) -> bool:
+    """Whether the passage is in the text with at most ``budget`` edits, near some diagonals.
+
+    Only alignments that touch a diagonal from ``low`` to ``high`` are sought,
+    so no cell further than ``budget`` from these is visited. The text around
+    the passage is free.
     """
-    width = 2 * band + 1
+    start, width = low - budget, high - low + 2 * budget + 1
     steps = np.arange(width)
+    region = np.full(len(passage) + width, -1, np.int64)
+    inside = codes[max(0, start):max(0, start + len(region))]
+    region[max(0, -start):max(0, -start) + len(inside)] = inside
     # cost[j]: best alignment of the passage so far that ends at region place i + j.
     cost = np.zeros(width, np.int64)
-    padded = np.full(len(passage) + width, -1, np.int64)
-    padded[:min(len(region), len(padded))] = region[:len(padded)]
     for i, code in enumerate(passage.astype(np.int64)):
-        swap = cost + (padded[i:i + width] != code)
+        swap = cost + (region[i:i + width] != code)
         drop = np.append(cost[1:] + 1, len(passage))
-        best = np.minimum(swap, drop)
         # Extra characters of the text cost one each, from left to right.
-        cost = np.minimum.accumulate(best - steps) + steps
+        cost = np.minimum.accumulate(np.minimum(swap, drop) - steps) + steps
         if cost.min() > budget:
             return False
     return True
@@ -99,168 +125,161 @@ def passage_spans(size: int, length: int, excerpt: int) -> list[tuple[int, int]]
     return sorted(spans)
 
 
-def between_spaces(codes: np.ndarray) -> str:
-    """Plain code points as text that starts and ends with a space."""
-    return f" {codes.astype(np.uint32).tobytes().decode('utf-32-le', 'replace')} "
-
-
-def automaton_of(words: dict[str, list[int]]) -> ahocorasick.Automaton:
-    """Finds all the given texts at once."""
-    automaton = ahocorasick.Automaton()
-    for text, ids in words.items():
-        automaton.add_word(text, ids)
-    if words:
-        automaton.make_automaton()
-    return automaton
-
-
-@dataclass
-class PassageIndex:
-    """The q-grams of some benchmark passages and the bounds of each."""
-
-    item: np.ndarray
-    passages: list[np.ndarray]
-    edits: np.ndarray
-    least: np.ndarray
-    hashes: np.ndarray
-    owner: np.ndarray
-    place: np.ndarray
-    #: Items too short for a q-gram, by their plain text between spaces.
-    short: ahocorasick.Automaton
-
-    @classmethod
-    def build(cls, items: list[tuple[int, str]], edit_share: float, length: int,
-              excerpt: int) -> PassageIndex:
-        item, passages, edits, least, grams = [], [], [], [], []
-        short: dict[str, list[int]] = {}
-        for item_id, text in items:
-            codes = plain(text)
-            if 0 < len(codes) < Q:
-                short.setdefault(between_spaces(codes), []).append(item_id)
-            for start, end in passage_spans(len(codes), length, excerpt):
-                part = codes[start:end]
-                m = len(part)
-                if m < Q:
-                    continue
-                k = min(int(edit_share * m), (m - Q) // Q)
-                grams.append(np.stack([qgram_hashes(part), np.full(m - Q + 1, len(item), np.uint64),
-                                       np.arange(m - Q + 1, dtype=np.uint64)]))
-                item.append(item_id)
-                passages.append(part)
-                edits.append(k)
-                least.append(m - Q + 1 - k * Q)
-        table = np.concatenate(grams, axis=1) if grams else np.empty((3, 0), np.uint64)
-        table = table[:, np.argsort(table[0], kind="stable")]
-        return cls(np.array(item), passages, np.array(edits, np.int64), np.array(least, np.int64),
-                   table[0], table[1].astype(np.int64), table[2].astype(np.int64),
-                   automaton_of(short))
-
-    def filter(self) -> np.ndarray:
-        """A table by hash prefix that tells most foreign q-grams at once."""
-        known = np.zeros(1 << FILTER_BITS, bool)
-        known[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
-        return known
-
-    def crowded(self, at: np.ndarray) -> bool:
-        """Whether any region of a passage's length has as many hits as a match needs."""
-        few, reach = self.loosest
-        if not few or len(at) < few:
-            return False
-        return bool((at[few - 1:] - at[:len(at) - few + 1]).min() <= reach)
-
-    @cached_property
-    def loosest(self) -> tuple[int, int]:
-        """The fewest shared q-grams of any match, and the longest region of one."""
-        if not self.passages:
-            return 0, 0
-        return int(self.least.min()), max(map(len, self.passages)) + int(self.edits.max())
-
-    def find(self, text: str, known: np.ndarray) -> list[int]:
-        """Sorted ids of the items that have a passage in the text, or are in it as a whole."""
-        codes = plain(text)
-        whole = {i for _, ids in self.short.iter(between_spaces(codes)) for i in ids} if len(
-            self.short) else set()
-        return sorted(whole.union(self.passages_in(codes, known)))
-
-    def passages_in(self, codes: np.ndarray, known: np.ndarray) -> set[int]:
-        """Ids of the items that have a passage of q-grams in the text."""
-        hashes = qgram_hashes(codes)
-        at = np.flatnonzero(known.take((hashes >> np.uint64(64 - FILTER_BITS)).view(np.int64)))
-        if not self.crowded(at):
-            return set()
-        first = np.searchsorted(self.hashes, hashes[at], "left")
-        times = np.searchsorted(self.hashes, hashes[at], "right") - first
-        at, first, times = at[times > 0], first[times > 0], times[times > 0]
-        if not self.crowded(at):
-            return set()
-        entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        owner, place = self.owner[entry], self.place[entry]
-        diagonal = np.repeat(at, times) - place
-        found: set[int] = set()
-        # Every diagonal lies in two bands of twice the widest edit budget, so
-        # the shared q-grams of a match are together in one of them.
-        step = 2 * int(self.edits.max()) + 1
-        for shift in (0, step):
-            band = (diagonal + shift) // (2 * step)
-            order = np.lexsort((place, band, owner))
-            o, b, p, d = owner[order], band[order], place[order], diagonal[order]
-            new = np.concatenate(([True], (o[1:] != o[:-1]) | (b[1:] != b[:-1])))
-            group = np.cumsum(new) - 1
-            # A q-gram of the passage counts once in a band.
-            once = new | np.concatenate(([True], p[1:] != p[:-1]))
-            shared = np.bincount(group, once)
-            starts = np.flatnonzero(new)
-            ends = np.append(starts[1:], len(o))
-            for g in np.flatnonzero(shared >= self.least[o[starts]]):
-                which = int(o[starts[g]])
-                if int(self.item[which]) in found:
-                    continue
-                diagonals, votes = np.unique(d[starts[g]:ends[g]], return_counts=True)
-                for diag in diagonals[np.argsort(-votes, kind="stable")].tolist():
-                    if self.confirm(codes, which, diag):
-                        found.add(int(self.item[which]))
-                        break
-        return found
-
-    def confirm(self, codes: np.ndarray, which: int, diagonal: int) -> bool:
-        budget = int(self.edits[which])
-        start = diagonal - budget
-        region = codes[max(0, start):]
-        if start < 0:
-            region = np.concatenate((np.full(-start, 0, codes.dtype), region[:start + len(
-                self.passages[which]) + 2 * budget + 1]))
-        return edit_distance_within(region, self.passages[which], budget, budget)
-
-
-def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
-                     block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of about ``block_chars`` characters, one at a time."""
-    items = benchmark.where(F.col(item_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(item_col).alias("item"), F.col(text_col).alias("text"))
-    block, size = [], 0
-    for row in items.toLocalIterator():
-        block.append((row["item"], row["text"]))
-        size += len(row["text"])
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    yield block
-
-
-def _items_in(index: Broadcast) -> Callable[[Column], Column]:
-    @F.pandas_udf("array<long>")
-    def items_in(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = index.value.filter()
-        for texts in batches:
-            yield pd.Series([index.value.find(t, known) for t in texts], dtype="object")
+def edit_budget(size: int, edit_share: float) -> int:
+    """Edits that a passage of ``size`` characters may have and still share a q-gram."""
+    return min(int(edit_share * size), (size - Q) // Q)
 
-    return items_in
 
+def passages_of(benchmark: DataFrame, item_col: str, text_col: str, edit_share: float, length: int,
+                excerpt: int) -> DataFrame:
+    """``item``, ``passage``, its ``edits``, the ``least`` q-grams to share, and if it is ``short``.
 
-def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                 item_text_col: str = "text", edit_share: float = 0.06, length: int = 120,
-                 excerpt: int = 80, block_chars: int = 4_000_000) -> Column:
-    """Ids of the benchmark items with a passage in the whole text of a row.
+    An item with fewer characters than a q-gram is one short passage, with the
+    spaces around it.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for item, text in batch.itertuples(index=False):
+                codes = plain(text)
+                if 0 < len(codes) < Q:
+                    rows.append((item, as_text(between_spaces(codes)), 0, 1, True))
+                elif len(codes):
+                    for start, end in passage_spans(len(codes), length, excerpt):
+                        edits = edit_budget(end - start, edit_share)
+                        rows.append((item, as_text(codes[start:end]), edits,
+                                     end - start - Q + 1 - edits * Q, False))
+            yield pd.DataFrame(rows, columns=["item", "passage", "edits", "least", "short"])
+
+    known = benchmark.where(F.col(item_col).isNotNull() & F.col(text_col).isNotNull())
+    return known.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text")).mapInPandas(
+        cut, "item long, passage string, edits int, least int, short boolean")
+
+
+def grams_of(passages: DataFrame) -> DataFrame:
+    """The ``hash`` and ``place`` of every q-gram of the passages, with the passage's bounds."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [word_hashes(codes[:-1], len(codes) - 1)[1] if short else qgram_hashes(codes)
+                      for codes, short in zip(map(as_codes, batch["passage"]), batch["short"])]
+            sizes = [len(h) for h in hashes]
+            rows = batch[["number", "edits", "least"]].loc[batch.index.repeat(sizes)]
+            yield rows.assign(hash=np.concatenate(hashes).view(np.int64),
+                              place=np.concatenate([np.arange(n) for n in sizes]))
+
+    return passages.select("number", "passage", "edits", "least", "short").mapInPandas(
+        cut, "hash long, place int, number long, edits int, least int")
+
+
+def known_hashes(grams: DataFrame) -> np.ndarray:
+    """One bit for every hash prefix in use: 8 MB at most, however many q-grams there are."""
+    word = F.shiftrightunsigned("hash", 64 - WORD_BITS).cast("int")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - WORD_BITS - BIT_BITS}) & 63 as int))")
+    words = grams.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(1 << WORD_BITS, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def among(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Places of the hashes that may be known."""
+    bits = table[(hashes >> np.uint64(64 - WORD_BITS)).view(np.int64)]
+    return np.flatnonzero(bits >> (hashes >> np.uint64(64 - WORD_BITS - BIT_BITS) & np.uint64(63)) & np.uint64(1))
+
+
+def crowded(at: np.ndarray, few: int, reach: int) -> np.ndarray:
+    """The places, in ascending order, with ``few`` of them in some stretch of ``reach`` around."""
+    starts = np.flatnonzero(at[few - 1:] - at[:max(0, len(at) - few + 1)] <= reach)
+    change = np.zeros(len(at) + 1, np.int64)
+    change[starts] += 1
+    change[starts + few] -= 1
+    return at[np.cumsum(change)[:-1] > 0]
+
+
+def shared_grams(texts: DataFrame, passages: DataFrame, grams: DataFrame) -> DataFrame:
+    """``text_md5``, ``hash`` and place ``at`` of the q-grams that may be in a passage.
+
+    Those that stand too far apart for a match of any passage are left out.
+    """
+    bounds = passages.agg(
+        F.min(F.when(~F.col("short"), F.col("least"))).alias("few"),
+        F.max(F.when(~F.col("short"), F.length("passage") + F.col("edits"))).alias("reach"),
+        F.collect_set(F.when(F.col("short"), F.length("passage") - 1)).alias("lengths")).first()
+    few, reach, lengths = bounds
+    table = texts.sparkSession.sparkContext.broadcast(known_hashes(grams))
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for md5, text in batch.itertuples(index=False):
+                codes = between_spaces(plain(text))
+                if few:
+                    hashes = qgram_hashes(codes)
+                    at = crowded(among(hashes, table.value), few, reach)
+                    found.append((md5, at, hashes[at]))
+                for length in lengths:
+                    at, hashes = word_hashes(codes[:-1], length)
+                    # The character after the run decides whether its last word ends there.
+                    known = among(hashes, table.value)
+                    known = known[codes[at[known] + length] == SPACE]
+                    found.append((md5, at[known], hashes[known]))
+            found = [f for f in found if len(f[1])]
+            if found:
+                yield pd.DataFrame({"text_md5": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
+                                    "hash": np.concatenate([f[2] for f in found]).view(np.int64),
+                                    "at": np.concatenate([f[1] for f in found])})
+
+    return texts.mapInPandas(look, "text_md5 string, hash long, at int")
+
+
+def crowded_regions(shared: DataFrame, grams: DataFrame) -> DataFrame:
+    """Bands of diagonals, from ``low`` to ``high``, with enough q-grams of a passage.
+
+    Every diagonal lies in two bands of twice the edit budget, so the shared
+    q-grams of a match are together in one of them. A q-gram of the passage
+    counts once in a band.
+    """
+    step = 2 * F.col("edits") + 1
+    band = F.floor((F.col("diagonal") + F.col("shift") * step) / (2 * step))
+    passage = ["text_md5", "number", "edits", "least", "shift", "band"]
+    return (shared.join(sent_if_small(grams, 50), "hash")
+            .withColumn("diagonal", F.col("at") - F.col("place"))
+            .withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", band)
+            .groupBy(*passage, "place").agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+            .groupBy(*passage).agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"),
+                                   F.max("high").alias("high"))
+            .where("shared >= least").select("text_md5", "number", "low", "high").distinct())
+
+
+def confirmed(regions: DataFrame, passages: DataFrame, texts: DataFrame) -> DataFrame:
+    """``text_md5`` and ``number`` of the passages that align with a region of the text.
+
+    Only texts with a region are read again. Regions are aligned together by
+    the part of the text that they start in.
+    """
+    @F.pandas_udf("array<long>")
+    def align(texts: pd.Series, regions: pd.Series) -> pd.Series:
+        found = []
+        for text, sought in zip(texts, regions):
+            codes, numbers = between_spaces(plain(text)), set()
+            for r in sought:
+                if r["number"] not in numbers and occurs(
+                        codes, as_codes(r["passage"]), r["low"], r["high"], r["edits"]):
+                    numbers.add(r["number"])
+            found.append(sorted(numbers))
+        return pd.Series(found, dtype="object")
+
+    sought = (regions.join(sent_if_small(passages, 600), "number")
+              .groupBy("text_md5", F.floor(F.col("low") / PIECE).alias("piece"))
+              .agg(F.collect_list(F.struct("number", "passage", "low", "high", "edits")).alias("regions")))
+    whole = rows_with(texts, regions, "text_md5").groupBy("text_md5").agg(F.first("text").alias("text"))
+    return whole.join(sought, "text_md5").select("text_md5", F.explode(align("text", "regions")).alias("number"))
+
+
+def add_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+              item_text_col: str = "text", edit_share: float = 0.06, length: int = 120,
+              excerpt: int = 80, result_col: str = "item_ids") -> DataFrame:
+    """The rows of ``docs`` with the sorted ids of the benchmark items in their whole text.
 
     An item is looked for in passages of up to ``length`` characters, so one
     that was copied in part is found too: every exact copy of ``excerpt`` or
@@ -268,28 +287,33 @@ def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "
     counts as a whole. A passage may differ by ``edit_share`` of its
     characters; case, punctuation and spacing never count. Items of fewer than 12 letters
     and digits are found as whole words without any edit. Null and empty texts
-    hold no item, and an item without a letter or digit is in no text.
-
-    The benchmark passes through the driver and every task holds its index, about
-    50 bytes a character, so it must be small beside the documents.
+    hold no item, an item without a letter or digit is in no text, and items
+    without an id or text are left out. Rows without an item get an empty list.
+    ``result_col`` replaces a column of that name; all others stay.
     """
-    spark = benchmark.sparkSession
-    ship_package(spark)
-    found = [F.array().cast("array<long>")]
-    for block in benchmark_blocks(benchmark, item_col, item_text_col, block_chars):
-        index = spark.sparkContext.broadcast(PassageIndex.build(
-            block, edit_share, length, excerpt))
-        found.append(_items_in(index)(full_text(text_col)))
-    return F.array_sort(F.array_distinct(F.concat(*found)))
+    ship_package(docs.sparkSession)
+    spans = saved(passages_of(benchmark, item_col, item_text_col, edit_share, length, excerpt))
+    # Stored, so the numbers stay the same when a task runs again.
+    passages = saved(spans.drop("item").distinct().withColumn("number", F.monotonically_increasing_id()))
+    grams = saved(grams_of(passages))
+    text = full_text(text_col)
+    texts = docs.select(F.md5(text).alias("text_md5"), text.alias("text"))
+    regions = saved(crowded_regions(shared_grams(texts, passages, grams), grams))
+    found = confirmed(regions, passages, texts).join(sent_if_small(passages, 600), "number")
+    leaks = saved(found.join(spans, "passage").select(F.col("text_md5").alias("__leaky"), "item").distinct())
+    items = sent_if_small(leaks, 100, leaks.groupBy("__leaky").agg(
+        F.array_sort(F.collect_list("item")).alias("__items")))
+    return (docs.join(items, F.md5(text) == F.col("__leaky"), "left")
+            .withColumn(result_col, F.coalesce("__items", F.array().cast("array<long>"))).drop("__leaky", "__items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without a benchmark passage, columns unchanged."""
-    return docs.where(F.size(leaked_items(benchmark, text_col)) == 0)
+    return add_leaks(docs, benchmark, text_col, result_col="__leaks").where(F.size("__leaks") == 0).drop("__leaks")
 
 
 def leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the benchmark items it gives away."""
-    items = leaked_items(read_table(spark, tables_dir, "benchmark"))
-    return read_table(spark, tables_dir, "documents").select("doc_id", items.alias("item_ids")
-        ).withColumn("contaminated", F.size("item_ids") > 0)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return add_leaks(docs, read_table(spark, tables_dir, "benchmark")).select(
+        "doc_id", "item_ids", (F.size("item_ids") > 0).alias("contaminated"))

@@ -9,8 +9,8 @@ from fleetstats.session import ensure_checkpoint_dir
 
 #: 64-bit words of the table that tells wanted rows from most others.
 FILTER_WORDS = 1 << 17
-#: Narrow rows (under 100 bytes) that a table may have to be sent to every task.
-FEW_ROWS = 500_000
+#: Bytes up to which a table is sent to every task.
+SMALL_BYTES = 50_000_000
 
 
 def full_text(text_col: str) -> Column:
@@ -45,9 +45,14 @@ def rows_with(docs: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return near.drop(*places, "__bits").join(wanted.select(column).distinct(), column)
 
 
-def sent_if_few(df: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for a broadcast if it has few; others are joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= FEW_ROWS else df
+def sent_if_small(stored: DataFrame, row_bytes: int, result: DataFrame | None = None) -> DataFrame:
+    """Mark a stored table, or the ``result`` made from it, for a broadcast if it is small.
+
+    Its size is its number of rows by ``row_bytes``. Larger ones are left as
+    they are, to be joined by a shuffle.
+    """
+    result = stored if result is None else result
+    return F.broadcast(result) if stored.count() * row_bytes <= SMALL_BYTES else result
 
 
 def last_place(wanted: int, rows: int) -> int:
