@@ -124,3 +124,27 @@ def spare_drives_forecast(df: DataFrame, days: int = SILENT_DAYS) -> DataFrame:
             .join(rates, ["brand", "age_years"]).groupBy("model", "brand")
             .agg(F.sum("drives").alias("drives"),
                  F.sum(F.col("drives") * (1 - F.exp(-F.col("rate")))).alias("expected_failures")))
+
+
+def current_fleet(df: DataFrame) -> DataFrame:
+    """One record per drive: its last day, model, brand and place, and whether it ever failed.
+
+    The model and each part of the place are those of the drive's last day with
+    a value in that column, the first one in text order where rows of that day
+    differ. A late row so fills what is missing and replaces nothing newer. Rows
+    without a serial or a real date are left out. One aggregation that also
+    runs over a stream, whatever the order of arrival.
+    """
+    day = day_column(df)
+
+    def latest(column: str) -> Column:
+        value = null_if_token(column)
+        return F.min(F.when(value.isNotNull(), F.struct((-F.unix_date(day)).alias("day"), value.alias("value"))))
+
+    serial = trimmed_serial()
+    drives = (df.where(serial.isNotNull() & day.isNotNull()).groupBy(serial.alias("serial_number"))
+              .agg(F.max(day).alias("last_date"), *[latest(c).alias(c) for c in ("model", *SLOT)],
+                   F.max(failure_flag("failure")).alias("failed")))
+    return drives.select("serial_number", "last_date", F.col("model.value").alias("model"),
+                         brand_of(F.col("model.value")).alias("brand"),
+                         *[F.col(f"{c}.value").alias(c) for c in SLOT], (F.col("failed") == 1).alias("failed"))
