@@ -94,6 +94,8 @@ def occurs(codes: np.ndarray, passage: np.ndarray, low: int, high: int, budget:
     so no cell further than ``budget`` from these is visited. The text around
     the passage is free.
     """
+    if low >= 0 and np.array_equal(codes[low:low + len(passage)], passage):
+        return True
     start, width = low - budget, high - low + 2 * budget + 1
     steps = np.arange(width)
     region = np.full(len(passage) + width, -1, np.int64)
@@ -232,23 +234,26 @@ def shared_grams(texts: DataFrame, passages: DataFrame, grams: DataFrame) -> Dat
     return texts.mapInPandas(look, "text_md5 string, hash long, at int")
 
 
-def crowded_regions(shared: DataFrame, grams: DataFrame) -> DataFrame:
+def crowded_regions(shared: DataFrame, grams: DataFrame, length: int) -> DataFrame:
     """Bands of diagonals, from ``low`` to ``high``, with enough q-grams of a passage.
 
     Every diagonal lies in two bands of twice the edit budget, so the shared
     q-grams of a match are together in one of them. A q-gram of the passage
-    counts once in a band.
+    counts once in a band: the places seen are bits of a few numbers, which
+    tasks put together before anything is moved.
     """
     step = 2 * F.col("edits") + 1
     band = F.floor((F.col("diagonal") + F.col("shift") * step) / (2 * step))
-    passage = ["text_md5", "number", "edits", "least", "shift", "band"]
+    bit = F.expr("shiftleft(1L, place % 64)")
+    seen = [F.bit_or(F.when(F.floor(F.col("place") / 64) == k, bit)).alias(f"seen{k}")
+            for k in range(length // 64 + 1)]
+    count = sum((F.coalesce(F.bit_count(f"seen{k}"), F.lit(0)) for k in range(len(seen))), F.lit(0))
     return (shared.join(sent_if_small(grams, 50), "hash")
             .withColumn("diagonal", F.col("at") - F.col("place"))
             .withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", band)
-            .groupBy(*passage, "place").agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
-            .groupBy(*passage).agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"),
-                                   F.max("high").alias("high"))
-            .where("shared >= least").select("text_md5", "number", "low", "high").distinct())
+            .groupBy("text_md5", "number", "edits", "least", "shift", "band")
+            .agg(*seen, F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+            .where(count >= F.col("least")).select("text_md5", "number", "low", "high").distinct())
 
 
 def confirmed(regions: DataFrame, passages: DataFrame, texts: DataFrame) -> DataFrame:
@@ -298,7 +303,7 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ite
     grams = saved(grams_of(passages))
     text = full_text(text_col)
     texts = docs.select(F.md5(text).alias("text_md5"), text.alias("text"))
-    regions = saved(crowded_regions(shared_grams(texts, passages, grams), grams))
+    regions = saved(crowded_regions(shared_grams(texts, passages, grams), grams, max(length, excerpt)))
     found = confirmed(regions, passages, texts).join(sent_if_small(passages, 600), "number")
     leaks = saved(found.join(spans, "passage").select(F.col("text_md5").alias("__leaky"), "item").distinct())
     items = sent_if_small(leaks, 100, leaks.groupBy("__leaky").agg(
