@@ -1,11 +1,11 @@
 """Language identification by prediction by partial matching.
 
 Each language has a context tree over bytes: how often every byte followed the
-two bytes before it, the one before it, or stood anywhere. A byte that a
-context has not seen escapes to the next shorter one, at a cost that the
-context's own counts set; at the root all symbols are equally likely. With the
-counts frozen, every byte has a fixed code length in each language, and a text
-belongs to the language that encodes it in the fewest bits.
+four bytes before it, the three before it, and so on down to none. A byte that
+a context has not seen escapes to the next shorter one, at a cost that the
+context's own counts set; below the root all 256 bytes are equally likely. With
+the counts frozen, every byte has an exact code length in each language, and a
+text belongs to the language that encodes it in the fewest bits.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from fleetstats.session import ship_package
 from fleetstats.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Bytes told apart in a model; the rarest ones share the last symbol.
-SYMBOLS = 64
 #: Letters stay, all other ASCII characters count as a space.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+#: A node's key has the bytes of its string below this bit and their number above it.
+LENGTH_BIT = 56
 CHUNK = 1 << 20
 
 
@@ -36,84 +36,136 @@ def letter_bytes(text: str) -> np.ndarray:
     return codes[np.concatenate(([True], (codes[1:] != 32) | (codes[:-1] != 32)))]
 
 
-def count_contexts(docs: DataFrame, text_col: str, lang_col: str) -> pd.DataFrame:
-    """How often each three bytes occur in each language.
+def strings_of(text: str, length: int) -> np.ndarray:
+    """For every byte of a text the string of ``length`` bytes that ends there, as a number.
 
-    Tasks count their own batches and Spark adds the counts up, so what the
-    driver gets is bounded by the languages and the bytes in use.
+    Spaces stand before the text.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                total: dict[int, int] = {}
-                for text in texts:
-                    b = letter_bytes(text).astype(np.int32)
-                    grams, n = np.unique(b[:-2] << 16 | b[1:-1] << 8 | b[2:], return_counts=True)
-                    for gram, times in zip(grams.tolist(), n.tolist()):
-                        total[gram] = total.get(gram, 0) + times
-                yield pd.DataFrame({"lang": lang, "gram": list(total), "n": list(total.values())})
+    codes = np.concatenate((np.full(length - 1, 32, np.uint8), letter_bytes(text)))
+    strings = np.zeros(len(codes) - length + 1, np.int64)
+    for k in range(length):
+        strings = strings << 8 | codes[k:k + len(strings)]
+    return strings
+
 
-    return (docs.select(F.col(lang_col).alias("lang"), full_text(text_col).alias("text"))
-            .mapInPandas(count, "lang string, gram int, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+def node_keys(strings: np.ndarray, length: int) -> np.ndarray:
+    """The keys of the last ``length`` bytes of strings."""
+    return length << LENGTH_BIT | strings & ((1 << 8 * length) - 1)
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of each symbol after each two symbols, from the counts of one tree.
+def count_strings(docs: DataFrame, text_col: str, lang_col: str, context: int) -> pd.DataFrame:
+    """How often each string of up to ``context`` + 1 bytes occurs in each language.
 
-    An escape has the weight of the distinct symbols that followed a context.
+    Tasks count their own texts and Spark adds the counts up. Strings of three
+    bytes or more that a language has only once are left out: they say little
+    and would be most of what the driver gets.
     """
-    bits = np.full(SYMBOLS, np.log2(SYMBOLS))
-    for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        total = seen.sum(axis=-1, keepdims=True)
-        kinds = (seen > 0).sum(axis=-1, keepdims=True)
-        whole = np.maximum(total + kinds, 1)
-        escape = np.log2(whole / np.maximum(kinds, 1)) * (kinds > 0)
-        bits = np.where(seen > 0, np.log2(whole / np.maximum(seen, 1)), escape + bits)
-    return bits
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, text in batch.itertuples(index=False):
+                strings = strings_of(text, context + 1)
+                for k in range(0, len(strings), CHUNK):
+                    longest, times = np.unique(strings[k:k + CHUNK], return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "string": longest, "n": times})
+
+    longest = (docs.select(F.col(lang_col).alias("lang"), full_text(text_col).alias("text"))
+               .mapInPandas(count, "lang string, string long, n long")
+               .groupBy("lang", "string").agg(F.sum("n").alias("n")))
+    keys = [F.col("string").bitwiseAND((1 << 8 * k) - 1).bitwiseOR(F.lit(k << LENGTH_BIT))
+            for k in range(1, context + 2)]
+    return (longest.select("lang", F.explode(F.array(*keys)).alias("key"), "n")
+            .groupBy("lang", "key").agg(F.sum("n").alias("n"))
+            .where((F.col("n") > 1) | (F.col("key") < 3 << LENGTH_BIT)).toPandas())
 
 
 class LanguageModel:
-    """Frozen context trees of some languages."""
+    """Frozen context trees of some languages, over one set of nodes.
+
+    A node is a string that some language has. It stands for its last byte
+    after the bytes before it, and for the context that follows it. A text
+    costs, for every byte, the code length at the longest node that ends there
+    (``coded``) and the escapes from all longer contexts. Both ends of that
+    range of contexts are nodes as well, so the escapes are the difference of
+    two running sums (``escapes``), and a text's cost is a sum over its nodes.
+    """
 
-    def __init__(self, counts: pd.DataFrame):
+    def __init__(self, counts: pd.DataFrame, context: int = 4):
+        self.longest = context + 1
         self.languages = sorted(counts["lang"].unique())
-        grams = counts["gram"].to_numpy(np.int64)
-        n = counts["n"].to_numpy(np.int64)
-        usage = np.bincount(grams & 255, n, minlength=256)
-        common = np.argsort(-usage, kind="stable")[:SYMBOLS - 1]
-        symbol = np.full(256, SYMBOLS - 1)
-        symbol[common] = np.arange(len(common))
-        self.symbol = symbol.astype(np.uint8)
-        tables = []
-        for lang in self.languages:
-            own = (counts["lang"] == lang).to_numpy()
-            tree = np.zeros((SYMBOLS,) * 3, np.int64)
-            np.add.at(tree, tuple(symbol[grams[own] >> k & 255] for k in (16, 8, 0)), n[own])
-            tables.append(code_lengths(tree).reshape(-1))
-        self.bits = np.stack(tables, axis=1).astype(np.float32) if tables else None
+        # The first node is the empty string.
+        self.keys = np.append(0, np.unique(counts["key"].to_numpy(np.int64)))
+        length = self.keys >> LENGTH_BIT
+        strings = self.keys & ((1 << LENGTH_BIT) - 1)
+        seen = np.zeros((len(self.keys), len(self.languages)))
+        seen[np.searchsorted(self.keys, counts["key"]),
+             np.searchsorted(self.languages, counts["lang"])] = counts["n"]
+        shorter = np.maximum(length - 1, 0)
+        before = np.searchsorted(self.keys, shorter << LENGTH_BIT | strings >> 8)
+        suffix = np.searchsorted(self.keys, shorter << LENGTH_BIT | strings & ((1 << 8 * shorter) - 1))
+
+        total, kinds = np.zeros_like(seen), np.zeros_like(seen)
+        np.add.at(total, before, seen)
+        np.add.at(kinds, before, seen > 0)
+        # An escape has the weight of the distinct bytes that followed a context.
+        whole = np.maximum(total + kinds, 1)
+        escape = np.where(kinds > 0, np.log2(whole / np.maximum(kinds, 1)), 0)
+        bits, escapes = np.full_like(seen, 8), np.zeros_like(seen)
+        for k in range(1, self.longest + 1):
+            at = np.flatnonzero(length == k)
+            bits[at] = np.where(seen[at] > 0, np.log2(whole[before[at]] / np.maximum(seen[at], 1)),
+                                escape[before[at]] + bits[suffix[at]])
+            escapes[at] = escape[at] + escapes[suffix[at]]
+        bits[0] += escape[0]
+        self.coded = (bits - escapes[before]).astype(np.float32)
+        self.escapes = escapes[np.where(length == self.longest, suffix, np.arange(len(length)))
+                               ].astype(np.float32)
+
+    def nodes(self, strings: np.ndarray) -> np.ndarray:
+        """The node of the longest known end of each string."""
+        found = np.zeros(len(strings), np.int64)
+        left = np.arange(len(strings))
+        for length in range(self.longest, 0, -1):
+            keys = node_keys(strings[left], length)
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[at] == keys
+            found[left[known]] = at[known]
+            left = left[~known]
+        return found
+
+    def code_lengths(self, text: str) -> np.ndarray:
+        """The bits that the whole text takes in each language."""
+        strings = strings_of(text, self.longest)
+        # Every text begins and ends with a space; the first one is given.
+        first, last = self.nodes(strings[[0, -1]])
+        total = -(self.coded[first] + self.escapes[last]).astype(np.float64)
+        for k in range(0, len(strings), CHUNK):
+            part, times = np.unique(strings[k:k + CHUNK], return_counts=True)
+            at = self.nodes(part)
+            total += times @ (self.coded[at] + self.escapes[at]).astype(np.float64)
+        return total
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language of a text and its probability among those known."""
-        if self.bits is None:
+        if not self.languages:
             return UNKNOWN, 0.0
-        codes = self.symbol[letter_bytes(text)].astype(np.int32)
-        total = np.zeros(len(self.languages))
-        for k in range(0, max(0, len(codes) - 2), CHUNK):
-            part = codes[k:k + CHUNK + 2]
-            index = (part[:-2] * SYMBOLS + part[1:-1]) * SYMBOLS + part[2:]
-            total += self.bits.take(index, axis=0).sum(axis=0, dtype=np.float64)
+        total = self.code_lengths(text)
         best = int(total.argmin())
         return self.languages[best], float(1 / np.exp2(
             np.clip(total[best] - total, -1000, 0)).sum())
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str = "lang", sample_docs: int = 1000) -> LanguageModel:
-    """Fit a model on about ``sample_docs`` whole texts of each language."""
+                    lang_col: str = "lang", sample_docs: int = 1000,
+                    context: int = 4) -> LanguageModel:
+    """Fit a model on about ``sample_docs`` whole texts of each language.
+
+    Contexts have up to ``context`` bytes, 6 at most. The model grows with the
+    strings in the samples times the languages; with hundreds of languages,
+    shorter contexts keep it small.
+    """
     ship_package(docs.sparkSession)
-    return LanguageModel(count_contexts(
-        bounded_sample(docs, lang_col, id_col, sample_docs), text_col, lang_col))
+    return LanguageModel(count_strings(
+        bounded_sample(docs, lang_col, id_col, sample_docs), text_col, lang_col, context), context)
 
 
 def predicted_language(model: LanguageModel, text_col: str = "text") -> Column:

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import json
+import math
 import random
 import re
 import zipfile
@@ -72,12 +73,43 @@ def test_sample_keeps_its_expected_size_at_every_size():
         assert share * rows == pytest.approx(min(rows, 1000))
 
 
-def test_code_lengths_are_those_of_a_proper_code():
-    import numpy as np
-
-    counts = np.random.default_rng(6).poisson(0.05, (language.SYMBOLS,) * 3)
-    # Escapes leave some probability unused, so the sum is at most one.
-    assert np.exp2(-language.code_lengths(counts)).sum(axis=-1).max() <= 1 + 1e-9
+def plain_code_length(counts, text, context):
+    """Bits of a text in one language, byte by byte down the contexts."""
+    codes = b" " * context + language.letter_bytes(text).tobytes()
+    bits = 0.0
+    for i in range(context + 1, len(codes)):
+        for size in range(context, -1, -1):
+            before = codes[i - size:i]
+            followers = {s[-1]: n for s, n in counts.items() if s[:-1] == before}
+            whole = sum(followers.values()) + len(followers)
+            if codes[i] in followers:
+                bits += math.log2(whole / followers[codes[i]])
+                break
+            bits += math.log2(whole / len(followers)) if followers else 0
+        else:
+            bits += 8
+    return bits
+
+
+@pytest.mark.parametrize("context", [1, 4, 6])
+def test_code_lengths_against_a_walk_down_the_contexts(spark, context):
+    # Invented words in four scripts.
+    texts = [("aa", "kala mena kala lo mena kala"), ("aa", "Kalamena, lo!"), ("bb", "ωλα μενω ωλα"),
+             ("bb", None), ("cc", "天地人 天地 人天地"), ("cc", "x"), ("aa", "")]
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts)],
+                                 "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, context=context)
+    counts = {lang: {} for lang in model.languages}
+    for lang, text in texts:
+        codes = b" " * context + language.letter_bytes(text or "").tobytes()
+        for end in range(context + 1, len(codes) + 1):
+            for size in range(1, context + 2):
+                part = codes[end - size:end]
+                counts[lang][part] = counts[lang].get(part, 0) + 1
+    counts = {lang: {s: n for s, n in own.items() if n > 1 or len(s) < 3} for lang, own in counts.items()}
+    for text in ["kala", "", "lo lo", "天地 kala ωλ", "жук 😀 kalamena", "mena " * 50]:
+        expected = [plain_code_length(counts[lang], text, context) for lang in model.languages]
+        assert model.code_lengths(text).tolist() == pytest.approx(expected, abs=1e-2)
 
 
 def test_quality_on_held_out_texts(spark):
