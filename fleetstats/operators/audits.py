@@ -10,7 +10,7 @@ keys found repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstats.functions import (
@@ -92,22 +92,28 @@ def late_rows_report(facts: DataFrame) -> DataFrame:
                     F.datediff("member_date", "date").cast("int").alias("days_late")))
 
 
+def _digest(*columns: str) -> Column:
+    """Two hashes of the columns' values and of which of them are null."""
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("one"), F.xxhash64(F.lit(2), *values).alias("two"))
+
+
 def duplicate_drive_days(facts: DataFrame) -> DataFrame:
     """Drive-days reported more than once: copies versus conflicting readings.
 
     Repeated (day, serial) keys are found first from a narrow projection of
     the two key columns, so the shuffle over all rows carries only keys.
-    Only the rows of repeated keys are then gathered with their full
-    readings; adaptive execution broadcasts the repeated keys when their
-    measured size allows and falls back to a sort-merge join otherwise.
-    Readings compare exactly, nulls equal to each other.
+    Only the rows of repeated keys are then gathered; adaptive execution
+    broadcasts the repeated keys when their measured size allows and falls back
+    to a sort-merge join otherwise, which shuffles all rows. So members and
+    readings travel as 128-bit digests, which tell nulls from any text.
     """
     day = day_of("date")
     rows = (facts.where(is_drive("serial_number") & day.isNotNull())
             .select(day.alias("date"),
                     drive_serial("serial_number").alias("serial_number"),
-                    F.struct("path", "member").alias("source"),
-                    F.struct(*DATA_COLUMNS).alias("reading")))
+                    _digest("path", "member").alias("source"),
+                    _digest(*DATA_COLUMNS).alias("reading")))
     repeated = (rows.groupBy("date", "serial_number").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= 2).select("date", "serial_number"))
     return (rows.join(repeated, ["date", "serial_number"], "left_semi")

@@ -55,3 +55,15 @@ def test_exact_distinct_counts_without_distinct_aggregate(spark, data_dir):
         plan = _plan(getattr(reports, name)(spark, f"{data_dir}/sf0.01"))
         assert "Expand" not in plan
         assert plan.count("partial_") >= 2
+
+
+def test_duplicate_report_shuffles_no_readings(spark, data_dir):
+    """Even where the repeated keys are too many to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reports.run_duplicate_drive_days(spark, f"{data_dir}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "xxhash64" in plan
+    assert "struct(date" not in plan and "named_struct(date" not in plan
