@@ -17,8 +17,8 @@ from fleetstats.functions import (
     null_if_token,
     numeric_value,
 )
-from fleetstats.operators.failure_risk import finite_number
 from fleetstats.operators.summaries import day_column
+from fleetstats.session import ensure_checkpoint_dir
 
 OUTLIER_SPREADS = 5
 
@@ -66,12 +66,21 @@ def smart_outliers_by_model(df: DataFrame) -> DataFrame:
     are drives without a model.
     """
     attributes = [c for c in df.columns if c.startswith("smart_") and c.endswith("_raw")]
-    day = day_column(df)
-    drives = (df.where(is_drive("serial_number") & day.isNotNull())
-              .groupBy(drive_serial("serial_number").alias("serial_number"))
-              .agg(_last_model(day).alias("model"), (F.max(failure_flag("failure")) == 1)
-                   .alias("failed"), *[_last(day, finite_number(c)).alias(c) for c in attributes])
+    # Text is read once per row here; the aggregation below uses each value several times.
+    rows = (df.where(is_drive("serial_number"))
+            .select("serial_number", "model", day_column(df).alias("day"),
+                    failure_flag("failure").alias("failed"), *[numeric_value(c).alias(c) for c in attributes])
+            .where("day IS NOT NULL")
+            .select("serial_number", "model", "day", "failed", *[
+                F.when(F.abs(c) < float("inf"), F.col(c)).alias(c) for c in attributes]))
+    day = F.col("day")
+    drives = (rows.groupBy(drive_serial("serial_number").alias("serial_number"))
+              .agg(_last_model(day).alias("model"), (F.max("failed") == 1).alias("failed"),
+                   *[_last(day, F.col(c)).alias(c) for c in attributes])
               .where("model IS NOT NULL"))
+    # Medians, spreads and readings all come from these few rows, which are made once.
+    ensure_checkpoint_dir(df.sparkSession)
+    drives = drives.checkpoint()
     readings = (
         drives.select("model", "serial_number", "failed", F.explode(F.array(*[
             F.struct(F.lit(c).alias("attribute"), F.col(c).alias("last")) for c in attributes]))

@@ -67,3 +67,8 @@ def test_duplicate_report_shuffles_no_readings(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and "xxhash64" in plan
     assert "struct(date" not in plan and "named_struct(date" not in plan
+
+
+def test_outlier_report_reads_the_facts_once(spark, data_dir):
+    """Medians, spreads and readings come from stored records, one per drive."""
+    assert "FileScan" not in _plan(reports.run_smart_outliers_by_model(spark, f"{data_dir}/sf0.01"))
