@@ -135,16 +135,18 @@ def current_fleet(df: DataFrame) -> DataFrame:
     without a serial or a real date are left out. One aggregation that also
     runs over a stream, whatever the order of arrival.
     """
-    day = day_column(df)
+    # Text is read once per row here; the aggregation below uses each value several times.
+    rows = df.select(trimmed_serial().alias("serial_number"), day_column(df).alias("day"),
+                     failure_flag("failure").alias("failed"),
+                     *[null_if_token(c).alias(c) for c in ("model", *SLOT)])
 
     def latest(column: str) -> Column:
-        value = null_if_token(column)
-        return F.min(F.when(value.isNotNull(), F.struct((-F.unix_date(day)).alias("day"), value.alias("value"))))
+        return F.min(F.when(F.col(column).isNotNull(), F.struct(
+            (-F.unix_date("day")).alias("day"), F.col(column).alias("value"))))
 
-    serial = trimmed_serial()
-    drives = (df.where(serial.isNotNull() & day.isNotNull()).groupBy(serial.alias("serial_number"))
-              .agg(F.max(day).alias("last_date"), *[latest(c).alias(c) for c in ("model", *SLOT)],
-                   F.max(failure_flag("failure")).alias("failed")))
+    drives = (rows.where("serial_number IS NOT NULL AND day IS NOT NULL").groupBy("serial_number")
+              .agg(F.max("day").alias("last_date"), *[latest(c).alias(c) for c in ("model", *SLOT)],
+                   F.max("failed").alias("failed")))
     return drives.select("serial_number", "last_date", F.col("model.value").alias("model"),
                          brand_of(F.col("model.value")).alias("brand"),
                          *[F.col(f"{c}.value").alias(c) for c in SLOT], (F.col("failed") == 1).alias("failed"))

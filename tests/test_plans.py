@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from fleetstats.operators.drive_history import current_fleet
 from fleetstats.plans import reports
 
 
@@ -72,3 +73,9 @@ def test_duplicate_report_shuffles_no_readings(spark, data_dir):
 def test_outlier_report_reads_the_facts_once(spark, data_dir):
     """Medians, spreads and readings come from stored records, one per drive."""
     assert "FileScan" not in _plan(reports.run_smart_outliers_by_model(spark, f"{data_dir}/sf0.01"))
+
+
+def test_current_fleet_reads_each_date_once(spark, data_dir):
+    """Once to leave out rows without a day, and once for all values that go by it."""
+    facts = spark.read.parquet(f"{data_dir}/sf0.01/drive_days.parquet")
+    assert 1 <= _plan(current_fleet(facts)).count("gettimestamp") <= 3
