@@ -155,3 +155,11 @@ def test_daily_sketches_merge_into_yearly_counts(spark, data_dir):
     for year, e in exact.items():
         for col in ("drives", "failed_drives"):
             assert abs(merged[year][col] - e[col]) <= max(0.1 * e[col], 0)
+
+
+def test_nulls_are_normalized_whatever_tokens_and_columns_are_called(spark):
+    df = spark.createDataFrame([("it's", "\\N"), ("its", "N"), (None, "")], ["smart.5`raw", "b"])
+    tokens = ["it's", "\\N"]
+    assert [tuple(r) for r in cleaning.normalize_nulls(df, tokens).collect()] == [
+        (None, None), ("its", "N"), (None, "")]
+    assert cleaning.normalize_nulls(df.select("b"), []).collect() == df.select("b").collect()
